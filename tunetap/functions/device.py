@@ -15,3 +15,10 @@ def device_name(source: Column) -> Column:
     a = F.instr(source, '">')
     b = F.instr(source, "</a")
     return F.when(b >= a + 2, source.substr(a + 2, b - a - 2))
+
+
+def device_name_sql(source: str) -> str:
+    """SQL text of :func:`device_name` over the SQL expression ``source``."""
+    a = f"instr({source}, '\">')"
+    b = f"instr({source}, '</a')"
+    return f"CASE WHEN {b} >= {a} + 2 THEN substring({source}, {a} + 2, {b} - {a} - 2) END"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 from tunetap.config import DEFAULT_HOST
+from tunetap.functions.sql import quote
 
 
 def _literal(text: str) -> str:
@@ -18,6 +19,21 @@ def link_pattern(host: str = DEFAULT_HOST) -> str:
     return "(" + ".".join(_literal(p) for p in host.split(".")) + '.*?)"'
 
 
+def link_candidates_sql(message: str, host: str = DEFAULT_HOST) -> str:
+    """SQL text of :func:`link_candidates` over the SQL expression ``message``."""
+    found = f"regexp_extract_all({message}, {quote(link_pattern(host))}, 1)"
+    return f"transform({found}, x -> replace(x, {quote(chr(92))}, ''))"
+
+
+def longest_link_sql(candidates: str) -> str:
+    """SQL text of :func:`longest_link` over the SQL array expression ``candidates``."""
+    best = (
+        f"aggregate({candidates}, CAST(NULL AS STRING), "
+        "(acc, x) -> CASE WHEN acc IS NULL OR length(x) > length(acc) THEN x ELSE acc END)"
+    )
+    return f"concat('https://', {best})"
+
+
 def link_candidates(message: Column, host: str = DEFAULT_HOST) -> Column:
     """Every link candidate in ``message``, left to right, with all backslashes deleted.
 

@@ -46,13 +46,16 @@ def hot_keys(sampled_keys: DataFrame, key: str, max_keys: int = HOT_MAX_KEYS,
 def left_join_unique(left: DataFrame, right: DataFrame, key: str, hot: list | None = None,
                      salt_by: list[str] | None = None,
                      broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                     salt_buckets: int = SALT_BUCKETS, right_rows_at_most: int | None = None) -> DataFrame:
     """``left`` left-outer-joined to ``right`` on ``key``; ``right`` has at most one row per key.
 
-    ``right`` is counted before it is used, so callers should hand in a materialized frame.
-    ``hot`` lists keys to salt on the shuffle path.  ``salt_by`` names left columns that
+    ``right`` is counted before it is used, so callers should hand in a materialized frame, or
+    state a proven bound on its rows in ``right_rows_at_most``.  ``hot`` lists keys to salt on
+    the shuffle path.  ``salt_by`` names left columns that
     spread a key's rows deterministically (all left columns when omitted).
     """
+    if right_rows_at_most is not None and right_rows_at_most <= broadcast_max_rows:
+        return left.join(F.broadcast(right), key, "left")
     if row_count_at_most(right, broadcast_max_rows):
         return left.join(F.broadcast(right), key, "left")
     if not hot:

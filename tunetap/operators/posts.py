@@ -22,7 +22,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tunetap.functions.device import device_name
+from tunetap.functions.device import device_name_sql
+from tunetap.functions.sql import ident, quote
 
 # Names of the read-order fields, as reported by fail_stop_fields.
 FIELD_ORDER = [
@@ -38,16 +39,16 @@ FIELD_ORDER = [
     "user.location",
 ]
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-
-
-def strict_object(message: Column) -> Column:
+def strict_object(message: Column | str) -> Column:
     """The message as a variant when it is exactly one strict JSON object, else null.
 
     ``try_parse_json`` rejects malformed documents and repeated keys but stops after the first
-    value; the two wrapped forms below fail (or count more than one item) whenever anything but
-    white space follows that value, so together they reject trailing content.
+    value; the two wrapped forms of :func:`strict_object_sql` fail (or count more than one item)
+    whenever anything but white space follows that value, so together they reject trailing
+    content.  ``message`` is a column name or a column.
     """
+    if isinstance(message, str):
+        return F.expr(strict_object_sql(ident(message)))
     parsed = F.try_parse_json(message)
     single = (
         (F.ltrim(message).startswith("{"))
@@ -57,38 +58,35 @@ def strict_object(message: Column) -> Column:
     return F.when(single, parsed)
 
 
-def _field(v: Column, path: str) -> Column:
-    return F.variant_get(v, path, "variant")
+_PATHS = ["$.id_str", "$.lang", "$.text", "$.timestamp_ms", "$.source", "$.user", "$.user.screen_name",
+          "$.user.id_str", "$.user.followers_count", "$.user.location"]
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
+def strict_object_sql(message: str) -> str:
+    """SQL text of :func:`strict_object` over the SQL expression ``message``."""
+    single = (
+        f"ltrim({message}) LIKE '{{%' AND json_array_length(concat('[', {message}, ']')) = 1 "
+        f"AND size(json_object_keys(concat('{{\"k\":', {message}, '}}'))) = 1"
+    )
+    return f"CASE WHEN {single} THEN try_parse_json({message}) END"
 
-def _is_string(v: Column) -> Column:
-    return F.coalesce(_kind(v) == F.lit("STRING"), F.lit(False))
 
+def _get(path: str, kind: str = "variant") -> str:
+    return f"variant_get(__v, {quote(path)}, '{kind}')"
 
-def _is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
+def _string_ok(path: str) -> str:
+    return f"coalesce(schema_of_variant({_get(path)}) = 'STRING', false)"
 
-def follower_count(v: Column) -> Column:
-    """A follower count as int, or null when bad.
 
-    Good: a JSON number within int range after truncating a fraction toward zero, or a JSON string
-    of an optional sign and decimal digits, white space around it allowed, within int range.
-    Booleans and anything else are bad.
-    """
-    kind = _kind(v)
-    number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith(
-        "DECIMAL"
-    )
-    text = F.try_variant_get(v, "$", "string")
-    digits = F.regexp_extract(text, r"\A\s*([+-]?[0-9]+)\s*\z", 1)
+def _follower_sql() -> str:
+    v = _get("$.user.followers_count")
+    kind = f"schema_of_variant({v})"
+    digits = f"regexp_extract(try_variant_get({v}, '$', 'string'), {quote(r'\A\s*([+-]?[0-9]+)\s*\z')}, 1)"
+    number = f"({kind} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%')"
     return (
-        F.when(number, F.try_variant_get(v, "$", "int"))
-        .when((kind == "STRING") & (digits != ""), digits.try_cast("int"))
+        f"CASE WHEN {number} THEN try_variant_get({v}, '$', 'int') "
+        f"WHEN {kind} = 'STRING' AND {digits} != '' THEN try_cast({digits} AS INT) END"
     )
 
 
@@ -99,62 +97,46 @@ def with_post_fields(df: DataFrame, message: str = "message", keep_source: bool
     follower (never null), location; first_bad is 'json' for an invalid message, else the name of
     the first bad field or null; good_fields counts the fields before it.  With ``keep_source``
     the raw ``source`` string (when it is a JSON string) is added as ``source``.
+
+    Three projections, written as Spark SQL: parse the message once; find the first failing
+    field; pick each output by it.
     """
-    v = "__v"
-    staged = df.withColumn(v, strict_object(F.col(message)))
-    doc = F.col(v)
-
-    src = _field(doc, "$.source")
-    user = _field(doc, "$.user")
-    fc = _field(doc, "$.user.followers_count")
-    values = [
-        _field(doc, "$.id_str"),
-        _field(doc, "$.lang"),
-        _field(doc, "$.text"),
-        _field(doc, "$.timestamp_ms"),
-        src,
-        user,
-        _field(doc, "$.user.screen_name"),
-        _field(doc, "$.user.id_str"),
-        fc,
-        _field(doc, "$.user.location"),
+    base = [ident(c) for c in df.columns]
+    parsed = df.selectExpr(*base, f"{strict_object_sql(ident(message))} AS __v")
+
+    checks = [_string_ok(p) for p in _PATHS[:5]] + [
+        f"try_variant_get({_get('$.user')}, '$', 'struct<>') IS NOT NULL",
+        _string_ok(_PATHS[6]),
+        _string_ok(_PATHS[7]),
+        "__fc IS NOT NULL",
+        _string_ok(_PATHS[9]),
     ]
-    fc_int = follower_count(fc)
-    checks = [_is_string(x) for x in values[:5]] + [
-        _is_object(user),
-        _is_string(values[6]),
-        _is_string(values[7]),
-        fc_int.isNotNull(),
-        _is_string(values[9]),
+    good = "CASE WHEN __v IS NULL THEN 0 " + " ".join(
+        f"WHEN NOT ({c}) THEN {i}" for i, c in enumerate(checks)
+    ) + f" ELSE {len(checks)} END"
+    with_fc = parsed.selectExpr(*base, "__v", f"{_follower_sql()} AS __fc")
+    ranked = with_fc.selectExpr(*base, "__v", "__fc", f"CAST({good} AS INT) AS good_fields")
+
+    def s(i: int, name: str) -> str:
+        return f"CASE WHEN good_fields > {i} THEN try_variant_get({_get(_PATHS[i])}, '$', 'string') END AS {name}"
+
+    first_bad = "CASE WHEN __v IS NULL THEN 'json' " + " ".join(
+        f"WHEN good_fields = {i} THEN {quote(name)}" for i, name in enumerate(FIELD_ORDER)
+    ) + " END"
+    source = f"try_variant_get({_get('$.source')}, '$', 'string')"
+    out = [
+        s(0, "tweet_id"),
+        s(1, "language"),
+        s(2, "text_status"),
+        s(3, "timestamp_ms"),
+        f"CASE WHEN good_fields > 4 THEN {device_name_sql(source)} END AS device",
+        s(6, "user"),
+        s(7, "user_id"),
+        "coalesce(CASE WHEN good_fields > 8 THEN __fc END, 0) AS follower",
+        s(9, "location"),
+        f"{first_bad} AS first_bad",
+        "good_fields",
     ]
-    # ok[i]: the message is valid and fields 0..i are all good.
-    ok = []
-    running = doc.isNotNull()
-    for check in checks:
-        running = running & check
-        ok.append(running)
-
-    def s(i: int) -> Column:
-        return F.when(ok[i], F.try_variant_get(values[i], "$", "string"))
-
-    first_bad = F.when(doc.isNull(), F.lit("json"))
-    for name, good in zip(FIELD_ORDER, ok):
-        first_bad = first_bad.when(~good, F.lit(name))
-    good_fields = sum((F.when(g, 1).otherwise(0) for g in ok), F.lit(0))
-
-    cols = {
-        "tweet_id": s(0),
-        "language": s(1),
-        "text_status": s(2),
-        "timestamp_ms": s(3),
-        "device": F.when(ok[4], device_name(F.try_variant_get(src, "$", "string"))),
-        "user": s(6),
-        "user_id": s(7),
-        "follower": F.coalesce(F.when(ok[8], fc_int), F.lit(0)),
-        "location": s(9),
-        "first_bad": first_bad,
-        "good_fields": good_fields.cast("int"),
-    }
     if keep_source:
-        cols["source"] = F.when(doc.isNotNull() & _is_string(src), F.try_variant_get(src, "$", "string"))
-    return staged.withColumns(cols).drop(v)
+        out.append(f"CASE WHEN __v IS NOT NULL AND {_string_ok('$.source')} THEN {source} END AS source")
+    return ranked.selectExpr(*base, *out)

@@ -16,7 +16,7 @@ from tunetap.plans.tables import table
 
 def record_links(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """partition, offset, url of every record."""
-    return messages(spark, tables_dir).select(*KEYS, post_link(F.col("message"), site).alias("url"))
+    return messages(spark, tables_dir).select(*KEYS, post_link("message", site).alias("url"))
 
 
 def links_to_fetch(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
@@ -43,7 +43,7 @@ def page_fetch(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_
 def link_enrichment(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Each record's link left-joined to its page metadata; every record kept exactly once."""
     msgs = messages(spark, tables_dir)
-    links = msgs.select(*KEYS, post_link(F.col("message"), site).alias("url"))
+    links = msgs.select(*KEYS, post_link("message", site).alias("url"))
     out = enrich(links, lookup(spark, tables_dir, site), KEYS, sample_hot_links(msgs, site=site))
     return out.select(*KEYS, "url", "main_title", "song_title", "artist", "type", "description", "duration")
 

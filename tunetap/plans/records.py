@@ -80,7 +80,7 @@ def link_candidates(spark: SparkSession, tables_dir: str, site: SiteConfig = DEF
 def longest_link(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The chosen link of each record, null without candidates."""
     df = messages(spark, tables_dir)
-    return df.select(*KEYS, post_link(F.col("message"), site).alias("url"))
+    return df.select(*KEYS, post_link("message", site).alias("url"))
 
 
 def lookup(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
