@@ -32,11 +32,12 @@ def with_link(df: DataFrame, message: str = "message", site: SiteConfig = DEFAUL
     return df.withColumn("url", post_link(message, site))
 
 
-def enrich(posts: DataFrame, lookup: DataFrame, keys: list[str], hot: list | None = None,
+def enrich(posts: DataFrame, lookup: DataFrame, keys: list[str], hot=None,
            lookup_rows_at_most: int | None = None) -> DataFrame:
     """Left-join each post's url to the page lookup (one row per url); every post is kept once.
 
-    A null url, or a url without a lookup row, gives null page columns and duration 0.
+    A null url, or a url without a lookup row, gives null page columns and duration 0.  ``hot``
+    lists links to salt, or is a function giving them when the join is shuffled.
     """
     joined = left_join_unique(posts, lookup, "url", hot=hot, salt_by=keys or None,
                               right_rows_at_most=lookup_rows_at_most)
@@ -58,7 +59,7 @@ def sample_hot_links(source: DataFrame, message: str = "message", site: SiteConf
 
 
 def clean_rows(df: DataFrame, lookup: DataFrame, message: str = "message", keys: list[str] | None = None,
-               site: SiteConfig = DEFAULT_SITE, hot: list | None = None,
+               site: SiteConfig = DEFAULT_SITE, hot=None,
                lookup_rows_at_most: int | None = None) -> DataFrame:
     """One clean row per input row: ``keys`` columns then the 16 clean columns.
 

@@ -10,6 +10,8 @@ only picks which keys to salt.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 # Right sides up to this many rows are broadcast after a counted check.
@@ -17,6 +19,8 @@ BROADCAST_MAX_ROWS = 200_000
 # Hot-key detection: how many keys at most, and the share of sampled rows a key needs.
 HOT_MAX_KEYS = 256
 HOT_MIN_SHARE = 0.001
+# A key must be seen at least this often in the sample to count as hot.
+HOT_MIN_SAMPLED = 10
 HOT_SAMPLE_FRACTION = 0.01
 SALT_BUCKETS = 64
 
@@ -36,14 +40,14 @@ def hot_keys(sampled_keys: DataFrame, key: str, max_keys: int = HOT_MAX_KEYS,
     counts = keys.groupBy(key).count().persist()
     try:
         total = counts.agg(F.sum("count")).first()[0] or 0
-        need = max(2, int(total * min_share))
+        need = max(HOT_MIN_SAMPLED, int(total * min_share))
         top = counts.where(F.col("count") >= need).orderBy(F.desc("count"), key).limit(max_keys)
         return [r[0] for r in top.collect()]
     finally:
         counts.unpersist()
 
 
-def left_join_unique(left: DataFrame, right: DataFrame, key: str, hot: list | None = None,
+def left_join_unique(left: DataFrame, right: DataFrame, key: str, hot: list | Callable[[], list] | None = None,
                      salt_by: list[str] | None = None,
                      broadcast_max_rows: int = BROADCAST_MAX_ROWS,
                      salt_buckets: int = SALT_BUCKETS, right_rows_at_most: int | None = None) -> DataFrame:
@@ -51,13 +55,16 @@ def left_join_unique(left: DataFrame, right: DataFrame, key: str, hot: list | No
 
     ``right`` is counted before it is used, so callers should hand in a materialized frame, or
     state a proven bound on its rows in ``right_rows_at_most``.  ``hot`` lists keys to salt on
-    the shuffle path.  ``salt_by`` names left columns that
+    the shuffle path, or is a function giving them, called only when that path is taken.
+    ``salt_by`` names left columns that
     spread a key's rows deterministically (all left columns when omitted).
     """
     if right_rows_at_most is not None and right_rows_at_most <= broadcast_max_rows:
         return left.join(F.broadcast(right), key, "left")
     if row_count_at_most(right, broadcast_max_rows):
         return left.join(F.broadcast(right), key, "left")
+    if callable(hot):
+        hot = hot()
     if not hot:
         return left.join(right, key, "left")
     spread = salt_by or left.columns

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from tunetap.config import DEFAULT_SITE, SiteConfig
 from tunetap.functions.numbers import parse_int_strict
 from tunetap.operators.fetch import live_fetches
-from tunetap.operators.joins import BROADCAST_MAX_ROWS
+from tunetap.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
 from tunetap.operators.pages import page_lookup, parse_pages
 from tunetap.session import materialize
 
@@ -25,15 +25,20 @@ class StoredPages:
 
     def __init__(self, pages: DataFrame, site: SiteConfig = DEFAULT_SITE):
         self._lookup = materialize(page_lookup(pages, site))
+        # Checked once: a lookup that fits a broadcast is handed to every batch whole.
+        self._small = row_count_at_most(self._lookup, BROADCAST_MAX_ROWS)
 
     @property
     def lookup(self) -> DataFrame:
         return self._lookup
 
     def for_links(self, urls: DataFrame, rows_at_most: int | None = None) -> DataFrame:
-        """Lookup rows of the given links.  With a proven bound on the link rows that fits a
+        """Lookup rows covering the given links.  The whole lookup when it was small enough to
+        broadcast; otherwise, with a proven bound on the link rows that fits a
         broadcast, the distinct links are broadcast into a scan of the lookup; otherwise they are
         joined by shuffle."""
+        if self._small:
+            return F.broadcast(self._lookup)
         urls = urls.select("url").where(F.col("url").isNotNull()).distinct()
         if rows_at_most is not None and rows_at_most <= BROADCAST_MAX_ROWS:
             urls = F.broadcast(urls)

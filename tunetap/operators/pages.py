@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from tunetap.config import DEFAULT_SITE, SiteConfig
 from tunetap.functions.html_meta import read_page
 from tunetap.functions.numbers import parse_int_strict
+from tunetap.session import spread_for_parsing
 
 META_COLUMNS = ["song_title", "artist", "type", "description", "duration_text"]
 
@@ -52,19 +53,6 @@ def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least the cluster's parallelism.
-
-    Large inputs already arrive in many scan partitions and are left alone; a table stored as a
-    few big row groups is spread round-robin first.
-    """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def parse_pages(pages: DataFrame, site: SiteConfig = DEFAULT_SITE, spread: bool = True,
                 include_failed: bool = False) -> DataFrame:
     """Title and meta values of every succeeded fetch: fetch_id, main_title, and one column per

@@ -3,6 +3,8 @@ enrichment join and the links left without metadata."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tunetap.config import DEFAULT_SITE, SiteConfig
@@ -44,7 +46,7 @@ def link_enrichment(spark: SparkSession, tables_dir: str, site: SiteConfig = DEF
     """Each record's link left-joined to its page metadata; every record kept exactly once."""
     msgs = messages(spark, tables_dir)
     links = msgs.select(*KEYS, post_link("message", site).alias("url"))
-    out = enrich(links, lookup(spark, tables_dir, site), KEYS, sample_hot_links(msgs, site=site))
+    out = enrich(links, lookup(spark, tables_dir, site), KEYS, partial(sample_hot_links, msgs, site=site))
     return out.select(*KEYS, "url", "main_title", "song_title", "artist", "type", "description", "duration")
 
 

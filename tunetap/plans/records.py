@@ -3,6 +3,8 @@ clean row."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tunetap.config import DEFAULT_SITE, DEFAULT_TOPIC, SiteConfig
@@ -12,7 +14,7 @@ from tunetap.operators.clean import clean_rows, post_link, sample_hot_links
 from tunetap.operators.pages import page_lookup
 from tunetap.operators.posts import with_post_fields
 from tunetap.plans.tables import table
-from tunetap.session import materialize
+from tunetap.session import materialize, spread_for_parsing
 from tunetap.sources import topic
 
 # DuckDB SQL for topic_subscribe over the tables as views: every record of the topic, as stored.
@@ -30,8 +32,9 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """partition, offset, message: every record's value decoded as UTF-8."""
-    return topic.decode(records(spark, tables_dir))
+    """partition, offset, message: every record's value decoded as UTF-8, spread over the
+    cluster before per-message parsing."""
+    return topic.decode(spread_for_parsing(records(spark, tables_dir)))
 
 
 def topic_subscribe(spark: SparkSession, tables_dir: str, topic_name: str = DEFAULT_TOPIC) -> DataFrame:
@@ -91,5 +94,5 @@ def lookup(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE
 def clean_posts(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The 16-column clean row of every record, keyed by partition and offset."""
     msgs = messages(spark, tables_dir)
-    hot = sample_hot_links(msgs, site=site)
+    hot = partial(sample_hot_links, msgs, site=site)
     return clean_rows(msgs, lookup(spark, tables_dir, site), keys=KEYS, site=site, hot=hot)

@@ -46,3 +46,15 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least the cluster's parallelism.
+
+    Large inputs already arrive in many scan partitions and are left alone; a table stored as a
+    few big row groups is spread round-robin first.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

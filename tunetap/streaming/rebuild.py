@@ -3,6 +3,8 @@ reading the topic."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tunetap.config import DEFAULT_SITE, SiteConfig
@@ -15,6 +17,6 @@ def rebuild(spark: SparkSession, raw_root: str, lookup: DataFrame, out_path: str
     """Clean every archived message (all batch folders) and write a fresh clean table at
     ``out_path``; returns the table read back."""
     raw = archive.read_archive(spark, raw_root).select(F.col("tweet").alias("message"))
-    hot = sample_hot_links(raw, site=site)
+    hot = partial(sample_hot_links, raw, site=site)
     clean_table.write_table(clean_rows(raw, lookup, site=site, hot=hot), out_path)
     return spark.read.parquet(out_path)
