@@ -7,7 +7,7 @@ import pytest
 from tunetap.functions.html_meta import read_page
 from tunetap.operators.pages import page_lookup, parse_pages
 from tunetap.schemas import TRACK_PAGES_SCHEMA
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 PROPS = ["og:title", "audio:artist_name", "og:type", "og:description", "music:duration"]
 

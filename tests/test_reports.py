@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tunetap.plans import feed, links, pages, records
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 SCALES = ["sf0.01", "odd"]
 
