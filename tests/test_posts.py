@@ -1,7 +1,6 @@
 import json
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from tunetap.operators.posts import with_post_fields
 from tests import brute_force as ref

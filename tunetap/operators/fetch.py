@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tunetap.config import DEFAULT_HOST
-from tunetap.operators.pages import content_type_ok, fetch_succeeded, latest_fetch_per_url
+from tunetap.operators.pages import fetch_succeeded, latest_fetch_per_url
 from tunetap.session import materialize
 
 FETCH_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("html", T.StringType())])
@@ -62,15 +62,15 @@ def urllib_get(url: str, host: str = DEFAULT_HOST) -> str | None:
 
     if not allowed(url, host):
         return None
-    opener = urllib.request.build_opener(_Guard())
     _Guard.max_redirections = MAX_REDIRECTS
+    opener = urllib.request.build_opener(_Guard())
     try:
         with opener.open(url, timeout=TIMEOUT_SECONDS) as resp:
             if resp.status != 200:
                 return None
-            ctype = resp.headers.get("Content-Type", "")
-            base = ctype.split(";")[0].strip().lower()
-            if not (base.startswith("text/") or base in ("application/xml", "application/xhtml+xml") or base.endswith("+xml")):
+            base = resp.headers.get("Content-Type", "").split(";")[0].strip().lower()
+            if not (base.startswith("text/") or base in ("application/xml", "application/xhtml+xml")
+                    or ("/" in base and base.endswith("+xml"))):
                 return None
             body = resp.read(MAX_BODY_BYTES + 1)
             if len(body) > MAX_BODY_BYTES:
@@ -107,5 +107,3 @@ def live_fetches(urls: DataFrame, fetch: Callable[[str], str | None] | None = No
         distinct = distinct.repartition(partitions, "url")
     return materialize(distinct.mapInPandas(run, FETCH_SCHEMA))
 
-
-__all__ = ["stored_fetches", "live_fetches", "allowed", "urllib_get", "content_type_ok", "FETCH_SCHEMA"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tunetap.config import DEFAULT_SITE, SiteConfig
 from tunetap.functions.html_meta import read_page
@@ -112,8 +112,3 @@ def page_lookup(pages: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     return with_duration(page_metadata(pages, site)).select(
         "url", "main_title", "song_title", "artist", "type", "description", "duration"
     )
-
-
-def read_track_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fetch table."""
-    return spark.read.parquet(path)
