@@ -9,7 +9,7 @@ import pytest
 from tunetap.plans import feed, links, pages, records
 from tests import brute_force as ref
 
-SCALES = ["sf0.01", "odd"]
+SCALES = os.environ.get("REPORT_SCALES", "sf0.01,odd").split(",")
 
 
 def tables_dir(data_root, scale):
