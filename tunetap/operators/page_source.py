@@ -24,7 +24,8 @@ class StoredPages:
     """Page metadata from the stored fetches (latest fetch per link), computed once."""
 
     def __init__(self, pages: DataFrame, site: SiteConfig = DEFAULT_SITE):
-        self._lookup = materialize(page_lookup(pages, site))
+        # Written once (lineage cut), and kept in memory too since every batch reads it.
+        self._lookup = materialize(page_lookup(pages, site)).persist()
         # Checked once: a lookup that fits a broadcast is handed to every batch whole.
         self._small = row_count_at_most(self._lookup, BROADCAST_MAX_ROWS)
 
