@@ -52,3 +52,15 @@ def test_late_posts(spark, data_root):
             want.add((r.partition, r.offset, lag))
     got = {(r.partition, r.offset, r.lag_ms) for r in insights.late_posts(spark, folder).collect()}
     assert got == want and want
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    utc = {(r.day, r.device, r.posts) for r in insights.device_share(spark, folder).collect()}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        shifted = {(r.day, r.device, r.posts) for r in insights.device_share(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == utc

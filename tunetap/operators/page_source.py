@@ -33,6 +33,10 @@ class StoredPages:
     def lookup(self) -> DataFrame:
         return self._lookup
 
+    def release(self) -> None:
+        """Drop the in-memory copy of the lookup once no query needs it."""
+        self._lookup.unpersist()
+
     def for_links(self, urls: DataFrame, rows_at_most: int | None = None) -> DataFrame:
         """Lookup rows covering the given links.  The whole lookup when it was small enough to
         broadcast; otherwise, with a proven bound on the link rows that fits a

@@ -21,7 +21,8 @@ def _event_millis() -> F.Column:
 
 
 def _event_day() -> F.Column:
-    return F.to_date(F.timestamp_millis(_event_millis()))
+    """UTC day of the event time, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_event_millis() / F.lit(86_400_000)).cast("int"))
 
 
 def top_linked_tracks(spark: SparkSession, tables_dir: str, k: int = TOP_TRACKS) -> DataFrame:

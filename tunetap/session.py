@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs are designed for.  Timestamps are read and written in UTC; AQE re-plans
-# joins and coalesces small shuffles at run time; Arrow batches stay small because page bodies
-# can be large.
+# Settings the jobs are designed for, applied only where the session leaves them unset: AQE
+# re-plans joins and coalesces small shuffles at run time; Arrow batches stay small because page
+# bodies can be large.  No result depends on the session time zone.
 RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
