@@ -39,3 +39,14 @@ def test_page_reduction_moves_no_html(spark, data_root):
 def test_link_counts_combine_before_the_shuffle(spark, data_root):
     text = plan(links.links_to_fetch(spark, os.path.join(data_root, "sf0.01")))
     assert "partial_count" in text
+
+
+def test_filters_do_not_repeat_the_parse(spark, data_root):
+    from tunetap.plans import feed, insights
+
+    folder = os.path.join(data_root, "sf0.01")
+    for report in [feed.keyword_filter, records.device_name, insights.top_linked_tracks, insights.device_share,
+                   feed.feed_to_clean_posts]:
+        assert plan(report(spark, folder)).count("parseJson") == 1, report.__name__
+    for report in [links.links_to_fetch, links.unresolved_links, links.fetchable_links, links.page_fetch]:
+        assert plan(report(spark, folder)).count("regexp_extract_all") == 1, report.__name__

@@ -34,6 +34,13 @@ def longest_link_sql(candidates: str) -> str:
     return f"concat('https://', {best})"
 
 
+def has_link(message: Column, host: str = DEFAULT_HOST) -> Column:
+    """True when the message holds at least one link candidate: the same pattern, stopping at
+    the first match.  Filtering on it keeps a link-extracting projection from being copied into
+    the filter."""
+    return F.coalesce(message.rlike(link_pattern(host)), F.lit(False))
+
+
 def link_candidates(message: Column, host: str = DEFAULT_HOST) -> Column:
     """Every link candidate in ``message``, left to right, with all backslashes deleted.
 

@@ -58,19 +58,30 @@ def sample_hot_links(source: DataFrame, message: str = "message", site: SiteConf
     return hot_keys(sampled, "url")
 
 
+def post_rows(df: DataFrame, message: str = "message", keys: list[str] | None = None,
+              site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``keys`` plus the clean columns that come from the message itself (everything but the
+    page columns), with ``url``.  An existing ``url`` column is taken as the message's link."""
+    keys = list(keys or [])
+    posts = with_post_fields(df, message)
+    if "url" not in df.columns:
+        posts = with_link(posts, message, site)
+    return posts.select(*keys, *[c for c in CLEAN_COLUMNS if c not in PAGE_COLUMNS])
+
+
 def clean_rows(df: DataFrame, lookup: DataFrame, message: str = "message", keys: list[str] | None = None,
-               site: SiteConfig = DEFAULT_SITE, hot=None,
-               lookup_rows_at_most: int | None = None) -> DataFrame:
+               site: SiteConfig = DEFAULT_SITE, hot=None, lookup_rows_at_most: int | None = None) -> DataFrame:
     """One clean row per input row: ``keys`` columns then the 16 clean columns.
 
     ``lookup`` is the materialized page lookup (url plus the six page columns).  The message is
     parsed and reduced to short fields before the join, so only those fields are shuffled.  An
     existing ``url`` column is taken as the message's link.
     """
+    return finish(post_rows(df, message, keys, site), lookup, keys, hot, lookup_rows_at_most)
+
+
+def finish(posts: DataFrame, lookup: DataFrame, keys: list[str] | None = None, hot=None,
+           lookup_rows_at_most: int | None = None) -> DataFrame:
+    """Enrich :func:`post_rows` output into ``keys`` plus the 16 clean columns."""
     keys = list(keys or [])
-    posts = with_post_fields(df, message)
-    if "url" not in df.columns:
-        posts = with_link(posts, message, site)
-    posts = posts.select(*keys, *[c for c in CLEAN_COLUMNS if c not in PAGE_COLUMNS])
-    out = enrich(posts, lookup, keys, hot, lookup_rows_at_most)
-    return out.select(*keys, *CLEAN_COLUMNS)
+    return enrich(posts, lookup, keys, hot, lookup_rows_at_most).select(*keys, *CLEAN_COLUMNS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tunetap.operators.filters import keep_rows
 from tunetap.plans import records
 
 TOP_TRACKS = 10
@@ -33,9 +34,8 @@ def top_linked_tracks(spark: SparkSession, tables_dir: str, k: int = TOP_TRACKS)
     day in each task before rows meet, so a day with very many links is no hot spot.
     """
     clean = records.clean_posts(spark, tables_dir)
-    linked = clean.where(F.col("url").isNotNull()).select(
-        _event_day().alias("day"), "url", "main_title", "artist"
-    ).where(F.col("day").isNotNull())
+    dated = clean.select(_event_day().alias("day"), "url", "main_title", "artist")
+    linked = keep_rows(dated, F.col("url").isNotNull() & F.col("day").isNotNull())
     # Title and artist come from the link's page, so grouping by them adds no groups.
     counts = linked.groupBy("day", "url", "main_title", "artist").agg(F.count(F.lit(1)).alias("posts"))
     ranked = counts.withColumn(
@@ -50,7 +50,7 @@ def device_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of event time and device (null when the source had no anchor), the posts
     and their share of the day's posts."""
     clean = records.clean_posts(spark, tables_dir)
-    days = clean.select(_event_day().alias("day"), "device").where(F.col("day").isNotNull())
+    days = keep_rows(clean.select(_event_day().alias("day"), "device"), F.col("day").isNotNull())
     counts = days.groupBy("day", "device").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("day"))
     return counts.select("day", "device", "posts", (F.col("posts") / total).alias("share"))

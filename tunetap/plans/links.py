@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tunetap.config import DEFAULT_SITE, SiteConfig
-from tunetap.functions.links import link_host
+from tunetap.functions.links import has_link, link_host
 from tunetap.operators import pages as P
 from tunetap.operators.clean import enrich, post_link, sample_hot_links
 from tunetap.operators.fetch import stored_fetches
@@ -21,16 +21,23 @@ def record_links(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAUL
     return messages(spark, tables_dir).select(*KEYS, post_link("message", site).alias("url"))
 
 
+def linked_records(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """partition, offset, url of the records that carry a link.  Records without one are
+    dropped by the candidate pattern on the raw message, before any link is extracted."""
+    msgs = messages(spark, tables_dir).where(has_link(F.col("message"), site.host))
+    return msgs.select(*KEYS, post_link("message", site).alias("url"))
+
+
 def links_to_fetch(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Each distinct non-null link with the number of records carrying it.  The count is
     combined map-side, so a link carried by a third of all records is no hot spot."""
-    links = record_links(spark, tables_dir, site).where(F.col("url").isNotNull())
+    links = linked_records(spark, tables_dir, site)
     return links.groupBy("url").agg(F.count(F.lit(1)).alias("records"))
 
 
 def fetchable_links(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Whether each distinct link may be fetched: an https link whose host is the music host."""
-    urls = record_links(spark, tables_dir, site).where(F.col("url").isNotNull()).select("url").distinct()
+    urls = linked_records(spark, tables_dir, site).select("url").distinct()
     host = link_host(F.col("url"))
     return urls.select("url", host.alias("host"), F.coalesce(host == site.host.lower(), F.lit(False)).alias("fetchable"))
 
@@ -38,7 +45,7 @@ def fetchable_links(spark: SparkSession, tables_dir: str, site: SiteConfig = DEF
 def page_fetch(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The page body of each distinct post link from its latest stored fetch; null when that
     fetch failed or the link was never fetched."""
-    urls = record_links(spark, tables_dir, site).where(F.col("url").isNotNull()).select("url").distinct()
+    urls = linked_records(spark, tables_dir, site).select("url").distinct()
     return stored_fetches(urls, table(spark, tables_dir, "track_pages"))
 
 
@@ -56,7 +63,7 @@ def unresolved_links(spark: SparkSession, tables_dir: str, site: SiteConfig = DE
     latest = P.latest_fetch_per_url(pages.select("fetch_id", "url", "fetched_at", "status"))
     ok = pages.select("fetch_id", P.fetch_succeeded(pages).alias("ok"))
     state = latest.join(ok, "fetch_id").select("url", "ok", "status")
-    links = record_links(spark, tables_dir, site).where(F.col("url").isNotNull())
+    links = linked_records(spark, tables_dir, site)
     joined = links.join(state, "url", "left").where(~F.coalesce(F.col("ok"), F.lit(False)))
     reason = F.when(F.col("ok").isNull(), F.lit("not_fetched")).otherwise(F.lit("failed"))
     return joined.select(*KEYS, "url", reason.alias("reason"), "status")

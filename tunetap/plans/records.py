@@ -11,6 +11,7 @@ from tunetap.config import DEFAULT_SITE, DEFAULT_TOPIC, SiteConfig
 from tunetap.functions.device import device_name as device_of
 from tunetap.functions.links import link_candidates as candidates_of
 from tunetap.operators.clean import clean_rows, post_link, sample_hot_links
+from tunetap.operators.filters import keep_rows
 from tunetap.operators.pages import page_lookup
 from tunetap.operators.posts import with_post_fields
 from tunetap.plans.tables import table
@@ -68,8 +69,8 @@ def fail_stop_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The app name cut from each valid message's source string."""
-    df = with_post_fields(messages(spark, tables_dir), keep_source=True)
-    df = df.where(F.col("source").isNotNull())
+    df = with_post_fields(messages(spark, tables_dir), keep_source=True).select(*KEYS, "source")
+    df = keep_rows(df, F.col("source").isNotNull())
     return df.select(*KEYS, "source", device_of(F.col("source")).alias("device"))
 
 
