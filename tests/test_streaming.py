@@ -210,3 +210,20 @@ def test_consumer_over_landed_files_one_per_batch(spark, scratch_dir):
     q.awaitTermination()
     logged = {(r.labels[0].label, r.raw_rows, r.clean_rows) for r in batch_log.read_log(spark, clean).collect()}
     assert logged == {("f1.jsonl", 2, 2), ("f3.jsonl", 1, 1)}
+
+
+def test_large_batch_lookup_slices_are_released(spark, monkeypatch):
+    import tunetap.operators.page_source as ps
+
+    pages = StoredPages(pages_df(spark))
+    monkeypatch.setattr(pages, "_small", False)
+    urls = spark.createDataFrame([(f"https://{HOST}/track/t0",), (None,)], "url string")
+    piece = pages.for_links(urls, rows_at_most=ps.BROADCAST_MAX_ROWS + 1)
+    assert [r.url for r in piece.collect()] == [f"https://{HOST}/track/t0"]
+    assert len(pages._slices) == 1
+    pages.done_with(pages.lookup)
+    assert len(pages._slices) == 1
+    pages.done_with(piece)
+    assert pages._slices == []
+    small = pages.for_links(urls, rows_at_most=10)
+    assert [r.url for r in small.collect()] == [f"https://{HOST}/track/t0"]

@@ -28,6 +28,7 @@ class StoredPages:
         self._lookup = materialize(page_lookup(pages, site)).persist()
         # Checked once: a lookup that fits a broadcast is handed to every batch whole.
         self._small = row_count_at_most(self._lookup, BROADCAST_MAX_ROWS)
+        self._slices: list[DataFrame] = []
 
     @property
     def lookup(self) -> DataFrame:
@@ -46,8 +47,17 @@ class StoredPages:
             return F.broadcast(self._lookup)
         urls = urls.select("url").where(F.col("url").isNotNull()).distinct()
         if rows_at_most is not None and rows_at_most <= BROADCAST_MAX_ROWS:
-            urls = F.broadcast(urls)
-        return self._lookup.join(urls, "url", "left_semi")
+            return self._lookup.join(F.broadcast(urls), "url", "left_semi")
+        # A large batch: the slice is counted before the join, so compute it once.
+        piece = materialize(self._lookup.join(urls, "url", "left_semi"))
+        self._slices.append(piece)
+        return piece
+
+    def done_with(self, lookup: DataFrame) -> None:
+        """Release a per-batch slice made by :meth:`for_links`; the shared lookup stays."""
+        if any(lookup is p for p in self._slices):
+            self._slices = [p for p in self._slices if p is not lookup]
+            lookup.unpersist()
 
 
 class LivePages:
@@ -73,3 +83,7 @@ class LivePages:
         meta = with_id.select("url", "fetch_id").join(parsed, "fetch_id", "left")
         out = meta.withColumn("duration", parse_int_strict(F.col("duration_text")))
         return materialize(out.select(*LOOKUP_COLUMNS))
+
+    def done_with(self, lookup: DataFrame) -> None:
+        """Release a batch's fetched pages once its clean rows are written."""
+        lookup.unpersist()
