@@ -64,3 +64,31 @@ def test_days_do_not_depend_on_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == utc
+
+
+def test_language_counts_and_hot_accounts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = clean_rows(spark, folder)
+    want = collections.Counter()
+    for r in rows:
+        ms = r.timestamp_ms
+        if ms is None or not ms.isdigit() or len(ms) > 18:
+            continue
+        hour = dt.datetime.fromtimestamp(int(ms) // 3_600_000 * 3600, dt.timezone.utc).replace(tzinfo=None)
+        want[(hour, r.language)] += 1
+    got = {(r.hour, r.language): r.posts for r in insights.post_language_counts(spark, folder).collect()}
+    assert got == dict(want)
+
+    per = collections.defaultdict(collections.Counter)
+    for r in rows:
+        if r.user_id is not None and r.url is not None:
+            per[r.user_id][r.url] += 1
+    want = {}
+    for user, links in per.items():
+        total = sum(links.values())
+        if total >= 5:
+            top_url, top_n = sorted(links.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+            want[user] = (total, len(links), top_url, top_n)
+    got = {r.user_id: (r.linked_posts, r.distinct_links, r.top_link, r.top_link_posts)
+           for r in insights.hot_link_accounts(spark, folder, min_posts=5).collect()}
+    assert got == want and want

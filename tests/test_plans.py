@@ -46,7 +46,7 @@ def test_filters_do_not_repeat_the_parse(spark, data_root):
 
     folder = os.path.join(data_root, "sf0.01")
     for report in [feed.keyword_filter, records.device_name, insights.top_linked_tracks, insights.device_share,
-                   feed.feed_to_clean_posts]:
+                   feed.feed_to_clean_posts, insights.post_language_counts, insights.hot_link_accounts]:
         assert plan(report(spark, folder)).count("parseJson") == 1, report.__name__
     for report in [links.links_to_fetch, links.unresolved_links, links.fetchable_links, links.page_fetch]:
         assert plan(report(spark, folder)).count("regexp_extract_all") == 1, report.__name__

@@ -66,3 +66,41 @@ def late_posts(spark: SparkSession, tables_dir: str, late_after_ms: int = LATE_A
     return joined.select(
         "partition", "offset", "tweet_id", "timestamp_ms", "record_time", lag.alias("lag_ms")
     ).where(F.col("lag_ms") > late_after_ms)
+
+
+def post_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per UTC hour of event time (``hour``, an instant) and language (null when the
+    fail-stop rule left none)."""
+    clean = records.clean_posts(spark, tables_dir)
+    hours = F.floor(_event_millis() / F.lit(3_600_000)) * F.lit(3_600_000)
+    dated = keep_rows(clean.select(hours.alias("__h"), "language"), F.col("__h").isNotNull())
+    counts = dated.groupBy("__h", "language").agg(F.count(F.lit(1)).alias("posts"))
+    return counts.select(F.timestamp_millis(F.col("__h").cast("bigint")).alias("hour"), "language", "posts")
+
+
+HOT_ACCOUNT_MIN_POSTS = 20
+
+
+def hot_link_accounts(spark: SparkSession, tables_dir: str, min_posts: int = HOT_ACCOUNT_MIN_POSTS) -> DataFrame:
+    """Accounts with at least ``min_posts`` linked posts and how much those posts concentrate on
+    one link: user_id, linked_posts, distinct_links, top_link (ties to the smaller url),
+    top_link_posts and top_share.
+
+    Posts are counted per (account, link) map-side first, so an automated account holding a large
+    share of all posts reaches the per-account step as a handful of rows.
+    """
+    clean = records.clean_posts(spark, tables_dir)
+    linked = keep_rows(clean.select("user_id", "url"), F.col("user_id").isNotNull() & F.col("url").isNotNull())
+    per_link = linked.groupBy("user_id", "url").agg(F.count(F.lit(1)).alias("n"))
+    # The top link is the smallest of (-posts, url): most posts, then the smaller url.
+    per_account = per_link.groupBy("user_id").agg(
+        F.sum("n").alias("linked_posts"),
+        F.count(F.lit(1)).alias("distinct_links"),
+        F.max("n").alias("top_link_posts"),
+        F.min_by(F.col("url"), F.struct(-F.col("n"), F.col("url"))).alias("top_link"),
+    )
+    out = per_account.where(F.col("linked_posts") >= min_posts)
+    return out.select(
+        "user_id", "linked_posts", "distinct_links", "top_link", "top_link_posts",
+        (F.col("top_link_posts") / F.col("linked_posts")).alias("top_share"),
+    )
