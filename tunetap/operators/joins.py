@@ -34,7 +34,7 @@ def hot_keys(sampled_keys: DataFrame, key: str, max_keys: int = HOT_MAX_KEYS,
              min_share: float = HOT_MIN_SHARE) -> list:
     """Keys holding at least ``min_share`` of the rows of an already sampled key column.
 
-    At most ``max_keys`` keys are returned, so what reaches the driver is bounded.
+    At most ``max_keys`` keys are returned, so what reaches the Spark driver is bounded.
     """
     keys = sampled_keys.select(key).where(F.col(key).isNotNull())
     counts = keys.groupBy(key).count().persist()

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tunetap.operators.filters import keep_rows
+from tunetap.operators.posts import with_post_fields
 from tunetap.plans import records
+from tunetap.session import spread_for_parsing
+from tunetap.sources import topic
 
 TOP_TRACKS = 10
 LATE_AFTER_MS = 3_600_000
@@ -58,14 +61,15 @@ def device_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_posts(spark: SparkSession, tables_dir: str, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Records whose topic timestamp is more than ``late_after_ms`` after the post's event
-    time: partition, offset, tweet_id, timestamp_ms, record_time and lag_ms."""
-    recs = records.records(spark, tables_dir).select("partition", "offset", F.col("timestamp").alias("record_time"))
-    clean = records.clean_posts(spark, tables_dir).select("partition", "offset", "tweet_id", "timestamp_ms")
-    lag = F.unix_millis(F.col("record_time")) - _event_millis()
-    joined = clean.join(recs, ["partition", "offset"])
-    return joined.select(
-        "partition", "offset", "tweet_id", "timestamp_ms", "record_time", lag.alias("lag_ms")
-    ).where(F.col("lag_ms") > late_after_ms)
+    time: partition, offset, tweet_id, timestamp_ms, record_time and lag_ms.  The record's
+    timestamp travels with its message, so no join is needed."""
+    recs = spread_for_parsing(records.records(spark, tables_dir))
+    msgs = topic.decode(recs, keep=["partition", "offset", "timestamp"])
+    posts = with_post_fields(msgs).select(
+        "partition", "offset", "tweet_id", "timestamp_ms", F.col("timestamp").alias("record_time")
+    )
+    timed = posts.withColumn("lag_ms", F.unix_millis(F.col("record_time")) - _event_millis())
+    return keep_rows(timed, F.col("lag_ms") > late_after_ms)
 
 
 def post_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

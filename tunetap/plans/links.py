@@ -12,6 +12,7 @@ from tunetap.functions.links import has_link, link_host
 from tunetap.operators import pages as P
 from tunetap.operators.clean import enrich, post_link, sample_hot_links
 from tunetap.operators.fetch import stored_fetches
+from tunetap.operators.joins import left_join_unique
 from tunetap.plans.records import KEYS, lookup, messages
 from tunetap.plans.tables import table
 
@@ -64,6 +65,8 @@ def unresolved_links(spark: SparkSession, tables_dir: str, site: SiteConfig = DE
     ok = pages.select("fetch_id", P.fetch_succeeded(pages).alias("ok"))
     state = latest.join(ok, "fetch_id").select("url", "ok", "status")
     links = linked_records(spark, tables_dir, site)
-    joined = links.join(state, "url", "left").where(~F.coalesce(F.col("ok"), F.lit(False)))
+    hot = partial(sample_hot_links, messages(spark, tables_dir), site=site)
+    joined = left_join_unique(links, state, "url", hot=hot, salt_by=KEYS)
+    joined = joined.where(~F.coalesce(F.col("ok"), F.lit(False)))
     reason = F.when(F.col("ok").isNull(), F.lit("not_fetched")).otherwise(F.lit("failed"))
     return joined.select(*KEYS, "url", reason.alias("reason"), "status")
