@@ -30,12 +30,13 @@ MAX_REDIRECTS = 5
 def stored_fetches(urls: DataFrame, pages: DataFrame) -> DataFrame:
     """url, html for each distinct url of ``urls`` from its latest stored fetch.
 
-    The latest fetch is chosen on narrow columns; only the chosen fetches' bodies are joined in.
+    The latest fetch is chosen, and matched to the wanted links, on narrow columns; page bodies
+    move once, in the final join by fetch id.
     """
     latest = latest_fetch_per_url(pages.select("fetch_id", "url", "fetched_at", "status"))
+    wanted = urls.select("url").join(latest.select("url", "fetch_id"), "url", "left")
     bodies = pages.where(fetch_succeeded(pages)).select("fetch_id", "html")
-    chosen = latest.select("url", "fetch_id").join(bodies, "fetch_id", "left").select("url", "html")
-    return urls.join(chosen, "url", "left").select("url", "html")
+    return wanted.join(bodies, "fetch_id", "left").select("url", "html")
 
 
 def allowed(url: str | None, host: str = DEFAULT_HOST) -> bool:
