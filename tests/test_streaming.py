@@ -227,3 +227,17 @@ def test_large_batch_lookup_slices_are_released(spark, monkeypatch):
     assert pages._slices == []
     small = pages.for_links(urls, rows_at_most=10)
     assert [r.url for r in small.collect()] == [f"https://{HOST}/track/t0"]
+
+
+def test_latest_start_reads_new_partitions_from_their_first_record(spark, scratch_dir):
+    pages = StoredPages(pages_df(spark))
+    log = os.path.join(scratch_dir, "log")
+    write_log(spark, log, 0, MESSAGES[:4], start_offset=100, partition=0)
+    consume(spark, scratch_dir, pages, starting="latest")
+    write_log(spark, log, 1, MESSAGES[4:6], start_offset=104, partition=0)
+    write_log(spark, log, 2, MESSAGES[6:9], start_offset=7, partition=1)
+    consume(spark, scratch_dir, pages, starting="latest")
+    raw = archive.read_archive(spark, os.path.join(scratch_dir, "raw"))
+    assert counter(raw, ["tweet"]) == collections.Counter((m,) for m in MESSAGES[4:9])
+    saved = json.load(open(os.path.join(scratch_dir, "ckpt", "start_offsets.json")))
+    assert saved == {"0": 103}
