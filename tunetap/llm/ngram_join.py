@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from tunetap.llm import words
 from tunetap.llm.components import connected
-from tunetap.llm.tables import arrays, grouped, materialize, rows, slices
+from tunetap.llm.tables import arrays, grouped, materialize, rows, slices, whole_groups
 
 #: Bits of a set's parity sketch: two sketches differ in at most as many bits as the sets in n-grams.
 SKETCH_BITS = 1024
 #: Sets in one prefix tree; larger groups are dealt over several trees that share one set.
 TREE_SETS = 1000
+#: Bits of the table that tells which documents' sets are needed.
+ID_BITS = 1 << 21
 
 _SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("sketch", pa.binary()), ("lead", pa.binary())])
 _POSTINGS = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("set", pa.int64())])
@@ -112,13 +114,12 @@ def common_grams(docs: DataFrame, size: int, sample: int) -> tuple[np.ndarray, n
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                grams, seen = np.unique(np.concatenate(gram_sets(part.column("text"), size)), return_counts=True)
-                yield rows(_EDGES, grams.view(np.int64), seen)
+        held = [s for batch in batches for part in slices(batch, "text") for s in gram_sets(part.column("text"), size)]
+        grams, seen = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
+        yield rows(_EDGES, grams[seen > 1].view(np.int64), seen[seen > 1])
 
     total = docs.count()
-    some = docs.sample(min(1.0, sample / max(total, 1)), seed=7).select("text")
+    some = docs.sample(min(1.0, sample / max(total, 1)), seed=7).select("text").repartition(max(1, sample // 2500))
     seen = some.mapInArrow(count, "a long, b long").groupBy("a").agg(F.sum("b").alias("b")).where("b > 2")
     top = seen.orderBy(F.desc("b"), "a").limit(200_000).toPandas()
     grams, seen = top["a"].to_numpy(np.int64).view(np.uint64), top["b"].to_numpy(np.int64)
@@ -189,17 +190,24 @@ def _shared_leads(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _grams_of(docs: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
-    """The whole n-gram sets named by `leaders` (id, set), from the text of one document each."""
+    """The whole n-gram sets (set, grams) of the documents with the ids in `leaders`, and of a few more.
+
+    Ids are looked up in a table of `ID_BITS` hash bits, so that no text has to be shuffled. What
+    else falls on a marked bit is built in vain, but does no harm.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).cast("int").alias("bit")
+    marked = np.zeros(ID_BITS, bool)
+    marked[leaders.select(bit).distinct().toPandas()["bit"]] = True
+    held = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(held.value).astype(bool)
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = gram_sets(part.column("text"), size)
-                wanted = part.column("set").to_pylist()
-                kept = [(k, s.tobytes()) for k, s in zip(wanted, sets, strict=True) if len(s) and set_key(s) == k]
-                yield rows(_GRAMS, [k for k, _ in kept], [s for _, s in kept])
+            for part in slices(batch.filter(pa.array(marked[batch.column("bit").to_numpy()])), "text"):
+                sets = [s for s in gram_sets(part.column("text"), size) if len(s)]
+                yield rows(_GRAMS, [set_key(s) for s in sets], [s.tobytes() for s in sets])
 
-    return docs.join(leaders, "id").select("set", "text").mapInArrow(build, "set long, grams binary")
+    return docs.where("id is not null").select("text", bit).mapInArrow(build, "set long, grams binary")
 
 
 def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
@@ -225,15 +233,21 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     """Pairs of sets in different components that share a leading n-gram and may be similar by their sketches."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped(batches, "gram"):
-            n, keys, parts = (group.column(c).to_numpy() for c in ("n", "set", "part"))
-            names, at, many = np.unique(parts, return_inverse=True, return_counts=True)
-            if len(names) < 2:
-                continue
-            for i in np.flatnonzero(at != many.argmax()):  # a pair has at most one end in the largest component
-                fits = (parts != parts[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
-                if fits.any():
-                    yield rows(_EDGES, np.minimum(keys[fits], keys[i]), np.maximum(keys[fits], keys[i]))
+        for table in whole_groups(batches, "gram"):
+            gram, n, keys, parts = (table.column(c).to_numpy() for c in ("gram", "n", "set", "part"))
+            start = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
+            ends = np.append(start[1:], len(gram))
+            mixed = np.minimum.reduceat(parts, start) != np.maximum.reduceat(parts, start)
+            ones, others = [start[mixed & (ends - start == 2)]], [start[mixed & (ends - start == 2)] + 1]
+            for a, b in zip(start[mixed & (ends - start > 2)], ends[mixed & (ends - start > 2)], strict=True):
+                names, at, many = np.unique(parts[a:b], return_inverse=True, return_counts=True)
+                for i in np.flatnonzero(at != many.argmax()) + a:  # a pair has at most one end in the largest component
+                    others.append(np.flatnonzero(parts[a:b] != parts[i]) + a)
+                    ones.append(np.full(len(others[-1]), i))
+            i, j = np.concatenate(ones), np.concatenate(others)
+            fits = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+            pairs = np.stack([np.minimum(keys[i], keys[j]), np.maximum(keys[i], keys[j])], axis=1)[fits]
+            yield rows(_EDGES, *np.unique(pairs, axis=0).T)
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,7 +269,7 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent:
 
 
 def ngram_components(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80, order_sample: int = 20_000
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80, order_sample: int = 10_000
 ) -> DataFrame:
     """Group texts whose sets of word n-grams are similar.
 
@@ -278,7 +292,7 @@ def ngram_components(
     # Every set meets others at two of its shared n-grams, the smallest and the largest.
     met = shared.groupBy("set").agg(F.array_distinct(F.array(F.min("gram"), F.max("gram"))).alias("grps"))
     leaders = known.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
-    grams = materialize(_grams_of(docs, leaders.join(met, "set").select("id", "set"), size), "ngram-grams")
+    grams = materialize(_grams_of(docs, leaders.join(met, "set").select("id"), size), "ngram-grams")
     edges = _tree_edges(met.select("set", F.explode("grps").alias("grp")), grams, percent).checkpoint()
 
     rest = _open_pairs(shared, connected(edges), sets, percent).checkpoint()

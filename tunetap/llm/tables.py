@@ -85,3 +85,21 @@ def grouped(batches, *keys: str) -> Iterator[pa.Table]:
 def arrays(column: pa.ChunkedArray | pa.Array, kind=np.uint64) -> list[np.ndarray]:
     """The numpy arrays that a binary column holds, without copying them."""
     return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def whole_groups(batches, key: str) -> Iterator[pa.Table]:
+    """Batches sorted by `key`, cut so that no group of equal keys spans two tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
+        if cut or (held and held[-1].column(key)[0].as_py() != keys[0]):
+            table = pa.Table.from_batches([*held, batch.slice(0, cut)])
+            if table.num_rows:
+                yield table
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
