@@ -22,10 +22,12 @@ from tunetap.llm import words
 from tunetap.llm.components import connected
 from tunetap.llm.tables import arrays, grouped, materialize, rows, slices, whole_groups
 
-#: Bits of a set's parity sketch: two sketches differ in at most as many bits as the sets in n-grams.
+#: Bits of a small set's sketch; larger sets have at least one bit for each n-gram.
 SKETCH_BITS = 1024
 #: Sets in one prefix tree; larger groups are dealt over several trees that share one set.
 TREE_SETS = 1000
+#: Rows (group, set, tree) that are sent to all executors, 10 MB at most; more are joined by a shuffle.
+BROADCAST_ROWS = 400_000
 #: Bits of the table that tells which documents' sets are needed.
 ID_BITS = 1 << 21
 
@@ -55,6 +57,23 @@ def set_key(grams: np.ndarray) -> int:
     return int(words.windows(total, 3).view(np.int64)[0])
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """Bits that tell whether an odd number of n-grams falls on them.
+
+    The sketches of two sets differ in at most as many bits as the sets do in n-grams.
+    """
+    bits = max(SKETCH_BITS, 1 << max(0, len(grams) - 1).bit_length())
+    return np.packbits((np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """In how many n-grams two sets differ at least, by their sketches; the longer one is folded to the other's length."""
+    a, b = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def least_overlap(a, b, percent: int):
     """The smallest intersection of sets of sizes a and b with 100 * intersection >= percent * union."""
     return -(-percent * (a + b) // (100 + percent))
@@ -135,9 +154,6 @@ def _described(docs: DataFrame, size: int, percent: int, common) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = gram_sets(part.column("text"), size)
-                bits = [s % np.uint64(SKETCH_BITS) + np.uint64(i * SKETCH_BITS) for i, s in enumerate(sets)]
-                counts = np.bincount(np.concatenate(bits).astype(np.int64), minlength=len(sets) * SKETCH_BITS)
-                sketches = np.packbits((counts & 1).astype(bool)).reshape(len(sets), -1)
                 leads = []
                 for s in sets:
                     lead = len(s) - (-(-percent * len(s) // 100)) + 1 if len(s) else 0
@@ -148,7 +164,7 @@ def _described(docs: DataFrame, size: int, percent: int, common) -> DataFrame:
                     leads.append(s[:lead].tobytes())
                 yield rows(
                     _SETS, part.column("id"), [len(s) for s in sets], [set_key(s) if len(s) else None for s in sets],
-                    [s.tobytes() for s in sketches], leads,
+                    [parity_sketch(s) for s in sets], leads,
                 )
 
     return docs.mapInArrow(describe, "id long, n long, set long, sketch binary, lead binary")
@@ -217,6 +233,9 @@ def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     own = F.pmod(F.xxhash64("set"), trees).cast("int")
     tree = F.when(F.col("many").isNull(), F.array(F.lit(0))).when(F.col("set") == F.col("pivot"), F.sequence(F.lit(0), trees - 1))
     dealt = groups.join(large, "grp", "left").select("grp", "set", F.explode(tree.otherwise(F.array(own))).alias("tree"))
+    dealt = dealt.checkpoint()
+    if dealt.count() <= BROADCAST_ROWS:
+        dealt = F.broadcast(dealt)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "grp", "tree"):
@@ -251,11 +270,9 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent:
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sa", "sb")
-            )
             total = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
-            apart = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+            sketches = zip(batch.column("sa").to_pylist(), batch.column("sb").to_pylist(), strict=True)
+            apart = np.array([least_difference(one, other) for one, other in sketches], np.int64)
             kept = apart <= total - 2 * least_overlap(total, 0, percent)
             yield rows(_EDGES, *(batch.column(c).filter(pa.array(kept)) for c in ("a", "b")))
 
