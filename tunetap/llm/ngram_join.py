@@ -66,12 +66,35 @@ def parity_sketch(grams: np.ndarray) -> bytes:
     return np.packbits((np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
 
 
-def least_difference(one: bytes, other: bytes) -> int:
-    """In how many n-grams two sets differ at least, by their sketches; the longer one is folded to the other's length."""
-    a, b = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
-    while len(b) > len(a):
-        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
-    return int(np.bitwise_count(a ^ b).sum())
+def folded(sketch: np.ndarray, length: int) -> np.ndarray:
+    """The sketch that the same set would have with fewer bits."""
+    while len(sketch) > length:
+        sketch = sketch[: len(sketch) // 2] ^ sketch[len(sketch) // 2 :]
+    return sketch
+
+
+def least_difference(one: np.ndarray, other: np.ndarray) -> int:
+    """In how many n-grams two sets differ at least, by their sketches."""
+    length = min(len(one), len(other))
+    return int(np.bitwise_count(folded(one, length) ^ folded(other, length)).sum())
+
+
+def may_link(n: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of a group may be similar to another one in it, by their sizes and sketches."""
+    short = np.stack([folded(s, SKETCH_BITS // 64) for s in sketches])
+    found = np.zeros(len(n), bool)
+    for start in range(0, len(n), 64):
+        left = np.flatnonzero(~found)  # most copies are found by the first sets of their group
+        one = np.arange(start, min(start + 64, len(n)))
+        for other in np.array_split(left, len(left) // 4096 + 1):
+            room = n[one][:, None] + n[other] - 2 * least_overlap(n[one][:, None], n[other], percent)
+            near = np.bitwise_count(short[one][:, None] ^ short[other]).sum(axis=2, dtype=np.int64) <= room
+            near &= (one[:, None] != other) & (100 * np.minimum(n[one][:, None], n[other]) >= percent * np.maximum(n[one][:, None], n[other]))
+            for i, j in zip(*np.nonzero(near), strict=True):
+                a, b = one[i], other[j]
+                if not (found[a] and found[b]) and least_difference(sketches[a], sketches[b]) <= room[i, j]:
+                    found[a] = found[b] = True
+    return found
 
 
 def least_overlap(a, b, percent: int):
@@ -226,6 +249,20 @@ def _grams_of(docs: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
     return docs.where("id is not null").select("text", bit).mapInArrow(build, "set long, grams binary")
 
 
+def _close_groups(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows (grp, set) of `met` whose set may be similar to another one of its group."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, "grp"):
+            if group.num_rows > 1:
+                group = group.combine_chunks().to_batches()[0]
+                kept = may_link(group.column("n").to_numpy(), arrays(group.column("sketch")), percent)
+                yield group.select(["grp", "set"]).filter(pa.array(kept))
+
+    known = met.join(sets, "set").select("grp", "set", "n", "sketch")
+    return known.repartition("grp").sortWithinPartitions("grp", "n", "set").mapInArrow(sift, "grp long, set long")
+
+
 def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """Links between the sets of each group (columns grp, set)."""
     large = groups.groupBy("grp").agg(F.count("*").alias("many"), F.min("set").alias("pivot")).where(F.col("many") > TREE_SETS)
@@ -271,7 +308,7 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
-            sketches = zip(batch.column("sa").to_pylist(), batch.column("sb").to_pylist(), strict=True)
+            sketches = zip(arrays(batch.column("sa")), arrays(batch.column("sb")), strict=True)
             apart = np.array([least_difference(one, other) for one, other in sketches], np.int64)
             kept = apart <= total - 2 * least_overlap(total, 0, percent)
             yield rows(_EDGES, *(batch.column(c).filter(pa.array(kept)) for c in ("a", "b")))
@@ -279,9 +316,8 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     parts = shared.join(labels.select(F.col("node").alias("set"), F.col("component").alias("part")), "set", "left")
     parts = parts.select("gram", "n", "set", F.coalesce("part", "set").alias("part"))
     pairs = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(pair, "a long, b long").distinct()
-    named = sets.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     for end in "ab":
-        pairs = pairs.join(named.select(F.col("set").alias(end), F.col("n").alias(f"n{end}"), F.col("sketch").alias(f"s{end}")), end)
+        pairs = pairs.join(sets.select(F.col("set").alias(end), F.col("n").alias(f"n{end}"), F.col("sketch").alias(f"s{end}")), end)
     return pairs.mapInArrow(close, "a long, b long")
 
 
@@ -306,15 +342,18 @@ def ngram_components(
     known = sets.where("id is not null")
     shared = materialize(_shared_leads(known, percent), "ngram-leads")
 
+    named = known.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    named = materialize(named, "ngram-names")
+
     # Every set meets others at two of its shared n-grams, the smallest and the largest.
     met = shared.groupBy("set").agg(F.array_distinct(F.array(F.min("gram"), F.max("gram"))).alias("grps"))
-    leaders = known.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
-    grams = materialize(_grams_of(docs, leaders.join(met, "set").select("id"), size), "ngram-grams")
-    edges = _tree_edges(met.select("set", F.explode("grps").alias("grp")), grams, percent).checkpoint()
+    close = _close_groups(met.select("set", F.explode("grps").alias("grp")), named, percent).checkpoint()
+    edges = materialize(_tree_edges(close, _grams_of(docs, named.join(close, "set", "left_semi"), size), percent), "ngram-links")
 
-    rest = _open_pairs(shared, connected(edges), sets, percent).checkpoint()
+    # Then those that still are in different components, pair by pair.
+    rest = materialize(_open_pairs(shared, connected(edges), named, percent), "ngram-pairs")
     pairs = rest.select(F.xxhash64("a", "b").alias("grp"), F.explode(F.array("a", "b")).alias("set"))
-    edges = edges.union(_tree_edges(pairs, grams, percent))
+    edges = edges.union(_tree_edges(pairs, _grams_of(docs, named.join(pairs, "set", "left_semi"), size), percent))
 
     # Sets stand for the documents that hold them; an id with several texts ties their sets together.
     several = known.where("n > 0").groupBy("id").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a <> b")
@@ -322,7 +361,7 @@ def ngram_components(
         tied = known.where("n > 0").join(several.select("id", "a"), "id").select("a", F.col("set").alias("b"))
         edges = edges.union(tied)
     labels = connected(edges)
-    part = leaders.join(labels, leaders["set"] == labels["node"], "left").select(
+    part = named.join(labels, named["set"] == labels["node"], "left").select(
         "set", "id", F.coalesce("component", "set").alias("part")
     )
     least = part.groupBy("part").agg(F.min("id").alias("component_id"))
