@@ -34,6 +34,8 @@ ID_BITS = 1 << 21
 _SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("sketch", pa.binary()), ("lead", pa.binary())])
 _POSTINGS = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("set", pa.int64())])
 _GRAMS = pa.schema([("set", pa.int64()), ("grams", pa.binary())])
+_GROUPS = pa.schema([("grp", pa.int64()), ("set", pa.int64()), ("part", pa.int64())])
+_MEMBERS = _GROUPS.append(pa.field("wide", pa.bool_()))
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -79,8 +81,8 @@ def least_difference(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.bitwise_count(folded(one, length) ^ folded(other, length)).sum())
 
 
-def may_link(n: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets of a group may be similar to another one in it, by their sizes and sketches."""
+def may_link(n: np.ndarray, parts: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of a group may be similar to one of another part, by their sizes and sketches."""
     short = np.stack([folded(s, SKETCH_BITS // 64) for s in sketches])
     found = np.zeros(len(n), bool)
     for start in range(0, len(n), 64):
@@ -89,7 +91,7 @@ def may_link(n: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndar
         for other in np.array_split(left, len(left) // 4096 + 1):
             room = n[one][:, None] + n[other] - 2 * least_overlap(n[one][:, None], n[other], percent)
             near = np.bitwise_count(short[one][:, None] ^ short[other]).sum(axis=2, dtype=np.int64) <= room
-            near &= (one[:, None] != other) & (100 * np.minimum(n[one][:, None], n[other]) >= percent * np.maximum(n[one][:, None], n[other]))
+            near &= (parts[one][:, None] != parts[other]) & (100 * np.minimum(n[one][:, None], n[other]) >= percent * np.maximum(n[one][:, None], n[other]))
             for i, j in zip(*np.nonzero(near), strict=True):
                 a, b = one[i], other[j]
                 if not (found[a] and found[b]) and least_difference(sketches[a], sketches[b]) <= room[i, j]:
@@ -102,8 +104,8 @@ def least_overlap(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def tree_links(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between `sets`, found in a prefix tree.
+def tree_links(keys: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links between `sets`, found in a prefix tree; sets of equal part are connected already.
 
     The sets, sorted, are the leaves of the tree in order; `shared[i]` is the depth at which leaf i
     leaves the path of leaf i - 1. For each set the tree is walked with the running overlap along
@@ -117,7 +119,8 @@ def tree_links(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
         n = min(len(a), len(b))
         differ = np.flatnonzero(a[:n] != b[:n])
         shared.append(int(differ[0]) if len(differ) else n)
-    root = list(range(len(sets)))
+    first = {}
+    root = [first.setdefault(int(parts[k]), i) for i, k in enumerate(order)]
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -249,76 +252,79 @@ def _grams_of(docs: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
     return docs.where("id is not null").select("text", bit).mapInArrow(build, "set long, grams binary")
 
 
-def _close_groups(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows (grp, set) of `met` whose set may be similar to another one of its group."""
+def _close_groups(groups: DataFrame, sets: DataFrame, percent: int, whole: bool) -> DataFrame:
+    """The rows (grp, set, part) whose set may be similar to one of its group in another part.
+
+    Adds `wide`, which marks the sets that every tree of a large group needs: with `whole`, all
+    outside the group's largest part, so that no link is missed, else one that ties the trees.
+    """
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "grp"):
-            if group.num_rows > 1:
-                group = group.combine_chunks().to_batches()[0]
-                kept = may_link(group.column("n").to_numpy(), arrays(group.column("sketch")), percent)
-                yield group.select(["grp", "set"]).filter(pa.array(kept))
+            if group.num_rows < 2:
+                continue
+            group = group.combine_chunks().to_batches()[0]
+            parts = group.column("part").to_numpy()
+            kept = np.flatnonzero(may_link(group.column("n").to_numpy(), parts, arrays(group.column("sketch")), percent))
+            if len(kept):
+                _, at, many = np.unique(parts[kept], return_inverse=True, return_counts=True)
+                yield rows(_MEMBERS, *group.select(["grp", "set", "part"]).take(pa.array(kept)).columns, at != many.argmax() if whole else np.arange(len(kept)) == 0)
 
-    known = met.join(sets, "set").select("grp", "set", "n", "sketch")
-    return known.repartition("grp").sortWithinPartitions("grp", "n", "set").mapInArrow(sift, "grp long, set long")
+    known = groups.join(sets, "set").select("grp", "set", "part", "n", "sketch")
+    return known.repartition("grp").sortWithinPartitions("grp", "n", "set").mapInArrow(sift, "grp long, set long, part long, wide boolean")
 
 
 def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """Links between the sets of each group (columns grp, set)."""
-    large = groups.groupBy("grp").agg(F.count("*").alias("many"), F.min("set").alias("pivot")).where(F.col("many") > TREE_SETS)
-    trees = F.ceil(F.col("many") / TREE_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set"), trees).cast("int")
-    tree = F.when(F.col("many").isNull(), F.array(F.lit(0))).when(F.col("set") == F.col("pivot"), F.sequence(F.lit(0), trees - 1))
-    dealt = groups.join(large, "grp", "left").select("grp", "set", F.explode(tree.otherwise(F.array(own))).alias("tree"))
-    dealt = dealt.checkpoint()
+    """Links between the sets of each group (columns grp, set, part, wide) that are in different parts.
+
+    A large group is dealt over several trees; sets marked `wide` are in each of them.
+    """
+    large = groups.groupBy("grp").agg(F.count("*").alias("many")).where(F.col("many") > TREE_SETS)
+    trees = F.ceil(F.coalesce("many", F.lit(1)) / TREE_SETS).cast("int")
+    own = F.array(F.pmod(F.xxhash64("set"), trees).cast("int"))
+    tree = F.explode(F.when(F.col("wide"), F.sequence(F.lit(0), trees - 1)).otherwise(own))
+    dealt = groups.join(large, "grp", "left").select("grp", "set", "part", tree.alias("tree")).checkpoint()
     if dealt.count() <= BROADCAST_ROWS:
         dealt = F.broadcast(dealt)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "grp", "tree"):
             keys, once = np.unique(group.column("set").to_numpy(), return_index=True)
-            found = tree_links(keys, arrays(group.column("grams").take(pa.array(once))), percent) if len(keys) > 1 else []
-            if found:
-                yield rows(_EDGES, *np.array(found, np.int64).T)
+            if len(keys) > 1:
+                group = group.take(pa.array(once))
+                found = tree_links(keys, group.column("part").to_numpy(), arrays(group.column("grams")), percent)
+                if found:
+                    yield rows(_EDGES, *np.array(found, np.int64).T)
 
-    joined = dealt.join(grams, "set").select("grp", "tree", "set", "grams")
+    joined = dealt.join(grams, "set").select("grp", "tree", "set", "part", "grams")
     return joined.repartition("grp", "tree").sortWithinPartitions("grp", "tree").mapInArrow(link, "a long, b long")
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different components that share a leading n-gram and may be similar by their sketches."""
+def _open_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Groups (grp, set, part) of sets that share a leading n-gram but are not all in one part.
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    N-grams that the same sets share give one group.
+    """
+
+    def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "gram"):
-            gram, n, keys, parts = (table.column(c).to_numpy() for c in ("gram", "n", "set", "part"))
+            gram, keys, parts = (table.column(c).to_numpy() for c in ("gram", "set", "part"))
             start = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
-            ends = np.append(start[1:], len(gram))
-            mixed = np.minimum.reduceat(parts, start) != np.maximum.reduceat(parts, start)
-            ones, others = [start[mixed & (ends - start == 2)]], [start[mixed & (ends - start == 2)] + 1]
-            for a, b in zip(start[mixed & (ends - start > 2)], ends[mixed & (ends - start > 2)], strict=True):
-                names, at, many = np.unique(parts[a:b], return_inverse=True, return_counts=True)
-                for i in np.flatnonzero(at != many.argmax()) + a:  # a pair has at most one end in the largest component
-                    others.append(np.flatnonzero(parts[a:b] != parts[i]) + a)
-                    ones.append(np.full(len(others[-1]), i))
-            i, j = np.concatenate(ones), np.concatenate(others)
-            fits = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
-            pairs = np.stack([np.minimum(keys[i], keys[j]), np.maximum(keys[i], keys[j])], axis=1)[fits]
-            yield rows(_EDGES, *np.unique(pairs, axis=0).T)
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
-            sketches = zip(arrays(batch.column("sa")), arrays(batch.column("sb")), strict=True)
-            apart = np.array([least_difference(one, other) for one, other in sketches], np.int64)
-            kept = apart <= total - 2 * least_overlap(total, 0, percent)
-            yield rows(_EDGES, *(batch.column(c).filter(pa.array(kept)) for c in ("a", "b")))
+            open_ = np.minimum.reduceat(parts, start) != np.maximum.reduceat(parts, start)
+            names = np.add.reduceat(words.mix(keys.view(np.uint64)), start).view(np.int64)
+            each = np.diff(np.append(start, len(gram)))
+            kept = np.repeat(open_, each)
+            yield rows(_GROUPS, np.repeat(names, each)[kept], keys[kept], parts[kept])
 
     parts = shared.join(labels.select(F.col("node").alias("set"), F.col("component").alias("part")), "set", "left")
-    parts = parts.select("gram", "n", "set", F.coalesce("part", "set").alias("part"))
-    pairs = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(pair, "a long, b long").distinct()
-    for end in "ab":
-        pairs = pairs.join(sets.select(F.col("set").alias(end), F.col("n").alias(f"n{end}"), F.col("sketch").alias(f"s{end}")), end)
-    return pairs.mapInArrow(close, "a long, b long")
+    parts = parts.select("gram", "set", F.coalesce("part", "set").alias("part")).repartition("gram").sortWithinPartitions("gram")
+    return parts.mapInArrow(mixed, "grp long, set long, part long").distinct()
+
+
+def _links_within(groups: DataFrame, named: DataFrame, docs: DataFrame, size: int, percent: int, whole: bool) -> DataFrame:
+    """Links between sets of a group (grp, set, part), found by sketches and confirmed in trees."""
+    close = materialize(_close_groups(groups, named, percent, whole), "ngram-close")
+    return _tree_edges(close, _grams_of(docs, named.join(close, "set", "left_semi"), size), percent)
 
 
 def ngram_components(
@@ -347,13 +353,11 @@ def ngram_components(
 
     # Every set meets others at two of its shared n-grams, the smallest and the largest.
     met = shared.groupBy("set").agg(F.array_distinct(F.array(F.min("gram"), F.max("gram"))).alias("grps"))
-    close = _close_groups(met.select("set", F.explode("grps").alias("grp")), named, percent).checkpoint()
-    edges = materialize(_tree_edges(close, _grams_of(docs, named.join(close, "set", "left_semi"), size), percent), "ngram-links")
+    groups = met.select("set", F.explode("grps").alias("grp"), F.col("set").alias("part"))
+    edges = materialize(_links_within(groups, named, docs, size, percent, whole=False), "ngram-links")
 
-    # Then those that still are in different components, pair by pair.
-    rest = materialize(_open_pairs(shared, connected(edges), named, percent), "ngram-pairs")
-    pairs = rest.select(F.xxhash64("a", "b").alias("grp"), F.explode(F.array("a", "b")).alias("set"))
-    edges = edges.union(_tree_edges(pairs, _grams_of(docs, named.join(pairs, "set", "left_semi"), size), percent))
+    # Then all that share a leading n-gram and still are in different components.
+    edges = edges.union(_links_within(_open_groups(shared, connected(edges)), named, docs, size, percent, whole=True))
 
     # Sets stand for the documents that hold them; an id with several texts ties their sets together.
     several = known.where("n > 0").groupBy("id").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a <> b")
