@@ -25,6 +25,8 @@ BANDED = ("chars_per_token", "fallback_share", "token_entropy")
 REACH = 3.0
 #: Shorter texts vary too much to be judged by their tokens, and rarer kinds of text have no bands.
 LEAST_TOKENS, LEAST_TEXTS = 64, 50
+#: Kinds and lengths whose bands are sent to all executors, 10 MB at most; more are joined by a shuffle.
+BROADCAST_BANDS = 100_000
 
 _COUNTS = pa.schema([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")])
 _FIT = pa.schema([(n, pa.float64()) for n in BANDED])
@@ -131,6 +133,9 @@ def judge(measured: DataFrame, kind: str | None = "lang") -> DataFrame:
     keys = ["band kind", "band size"]
     quartiles = [F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"band {c}") for c in BANDED]
     bands = table.where(~F.col("base_failed")).groupBy(*keys).agg(F.count("*").alias("band texts"), *quartiles)
+    bands = bands.checkpoint()
+    if bands.count() <= BROADCAST_BANDS:
+        bands = F.broadcast(bands)
     inside = F.lit(True)
     for c in BANDED:
         low, high = F.col(f"band {c}")[0], F.col(f"band {c}")[1]
