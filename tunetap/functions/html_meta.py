@@ -13,7 +13,8 @@ Rules, following how browsers tokenize HTML:
   ``property`` attribute equals the property ignoring ASCII case and surrounding white space.
   A match without ``content`` gives ``''``; no match gives None.  ``name=`` never matches.
 * Tag and attribute names ignore case; quoting and attribute order do not matter; the first of
-  repeated attributes counts.  Comments and ``<script>``/``<style>`` text are not markup.
+  repeated attributes counts.  Comments and the text of ``<script>``, ``<style>`` and the elements in
+  ``TEXT_ELEMENTS`` are not markup; ``<![`` starts a comment that ends at the next ``>``.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ import html
 import re
 from html.parser import HTMLParser
 
+# Elements whose content is text up to their end tag.
+TEXT_ELEMENTS = {"textarea", "xmp", "iframe", "noembed", "noframes"}
+
 _WS = re.compile(r"[ \t\n\f\r]+")
 _ASCII_WS = " \t\n\f\r"
 
@@ -53,6 +57,12 @@ class _PageReader(HTMLParser):
             self.set_cdata_mode("title")
         elif tag == "meta" and self._left:
             self._meta(attrs)
+        elif tag in TEXT_ELEMENTS:
+            self.set_cdata_mode(tag)
+
+    def parse_marked_section(self, i, report=1):
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     handle_startendtag = handle_starttag
 
@@ -87,6 +97,7 @@ class _PageReader(HTMLParser):
     def finish(self):
         self.close()
         if self._in_title:
+            self._title_parts.append(self.rawdata)  # what an unclosed title leaves unread
             self._close_title()
         if self.title is None:
             self.title = ""

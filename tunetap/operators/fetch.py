@@ -9,6 +9,7 @@ use in the batch does not repeat requests.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
@@ -21,10 +22,7 @@ from tunetap.session import materialize
 
 FETCH_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("html", T.StringType())])
 
-# Live-fetch limits.
 TIMEOUT_SECONDS = 10.0
-MAX_BODY_BYTES = 4 * 1024 * 1024
-MAX_REDIRECTS = 5
 
 
 def stored_fetches(urls: DataFrame, pages: DataFrame) -> DataFrame:
@@ -51,11 +49,13 @@ def allowed(url: str | None, host: str = DEFAULT_HOST) -> bool:
 
 
 def urllib_get(url: str, host: str = DEFAULT_HOST) -> str | None:
-    """GET one page with the limits above; None on any failure."""
+    """GET one whole page; None on any failure.  Redirects are followed until one repeats."""
     import urllib.error
     import urllib.request
 
     class _Guard(urllib.request.HTTPRedirectHandler):
+        max_redirections = sys.maxsize  # a loop ends by max_repeats
+
         def redirect_request(self, req, fp, code, msg, headers, newurl):
             if not allowed(newurl, host):
                 raise urllib.error.URLError("redirect off the music host")
@@ -63,7 +63,6 @@ def urllib_get(url: str, host: str = DEFAULT_HOST) -> str | None:
 
     if not allowed(url, host):
         return None
-    _Guard.max_redirections = MAX_REDIRECTS
     opener = urllib.request.build_opener(_Guard())
     try:
         with opener.open(url, timeout=TIMEOUT_SECONDS) as resp:
@@ -73,9 +72,7 @@ def urllib_get(url: str, host: str = DEFAULT_HOST) -> str | None:
             if not (base.startswith("text/") or base in ("application/xml", "application/xhtml+xml")
                     or ("/" in base and base.endswith("+xml"))):
                 return None
-            body = resp.read(MAX_BODY_BYTES + 1)
-            if len(body) > MAX_BODY_BYTES:
-                return None
+            body = resp.read()
             charset = resp.headers.get_content_charset() or "utf-8"
             return body.decode(charset, errors="replace")
     except Exception:

@@ -65,12 +65,12 @@ def left_join_unique(left: DataFrame, right: DataFrame, key: str, hot: list | Ca
         return left.join(F.broadcast(right), key, "left")
     if callable(hot):
         hot = hot()
-    if not hot:
-        return left.join(right, key, "left")
+    hot = hot or []
     spread = salt_by or left.columns
     salted_left = left.withColumn(
         "__salt",
-        F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(*spread), F.lit(salt_buckets))).otherwise(0),
+        # Rows without a key match nothing, so they can go anywhere.
+        F.when(F.col(key).isNull() | F.col(key).isin(hot), F.pmod(F.xxhash64(*spread), F.lit(salt_buckets))).otherwise(0),
     )
     copies = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
         F.array(F.lit(0))

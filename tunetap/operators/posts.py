@@ -20,7 +20,7 @@ the message is parsed once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from tunetap.functions.device import device_name_sql
 from tunetap.functions.sql import ident, quote
@@ -39,33 +39,22 @@ FIELD_ORDER = [
     "user.location",
 ]
 
-def strict_object(message: Column | str) -> Column:
-    """The message as a variant when it is exactly one strict JSON object, else null.
-
-    ``try_parse_json`` rejects malformed documents and repeated keys but stops after the first
-    value; the two wrapped forms of :func:`strict_object_sql` fail (or count more than one item)
-    whenever anything but white space follows that value, so together they reject trailing
-    content.  ``message`` is a column name or a column.
-    """
-    if isinstance(message, str):
-        return F.expr(strict_object_sql(ident(message)))
-    parsed = F.try_parse_json(message)
-    single = (
-        (F.ltrim(message).startswith("{"))
-        & (F.json_array_length(F.concat(F.lit("["), message, F.lit("]"))) == 1)
-        & (F.size(F.json_object_keys(F.concat(F.lit('{"k":'), message, F.lit("}")))) == 1)
-    )
-    return F.when(single, parsed)
-
+# An object may follow the white space that JSON allows: space, tab, line feed, carriage return.
+JSON_OBJECT_START = r"\A[ \t\r\n]*\{"
 
 _PATHS = ["$.id_str", "$.lang", "$.text", "$.timestamp_ms", "$.source", "$.user", "$.user.screen_name",
           "$.user.id_str", "$.user.followers_count", "$.user.location"]
 
 
 def strict_object_sql(message: str) -> str:
-    """SQL text of :func:`strict_object` over the SQL expression ``message``."""
+    """SQL text for ``message`` as a variant when it is exactly one strict JSON object, else null.
+
+    ``try_parse_json`` rejects malformed documents and repeated keys but stops after the first
+    value; the two wrapped forms fail (or count more than one item) whenever anything but white
+    space follows that value, so together they reject trailing content.
+    """
     single = (
-        f"ltrim({message}) LIKE '{{%' AND json_array_length(concat('[', {message}, ']')) = 1 "
+        f"{message} RLIKE {quote(JSON_OBJECT_START)} AND json_array_length(concat('[', {message}, ']')) = 1 "
         f"AND size(json_object_keys(concat('{{\"k\":', {message}, '}}'))) = 1"
     )
     return f"CASE WHEN {single} THEN try_parse_json({message}) END"

@@ -1,14 +1,14 @@
 """Reports over the clean rows: what the feed links to, from which apps, and how late it comes.
 
-All of them start from ``records.clean_posts`` so they follow the same extraction and
-enrichment rules.  Event time is the post's ``timestamp_ms`` string; rows whose string is not a
-whole number of milliseconds have no event time and are left out of per-day reports.
+They follow the extraction rules of the clean rows; only those that show page data join the pages.  Event time is the post's ``timestamp_ms`` string; rows whose string is not a
+whole number of milliseconds up to the year 9999 have no event time and are left out of per-day reports.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tunetap.operators.clean import post_rows
 from tunetap.operators.filters import keep_rows
 from tunetap.operators.posts import with_post_fields
 from tunetap.plans import records
@@ -19,9 +19,19 @@ TOP_TRACKS = 10
 LATE_AFTER_MS = 3_600_000
 
 
+# The last millisecond of the year 9999, the latest time that Spark's timestamps hold.
+LAST_EVENT_MILLIS = 253_402_300_799_999
+
+
 def _event_millis() -> F.Column:
     text = F.col("timestamp_ms")
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
+    millis = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+    return F.when(millis <= LAST_EVENT_MILLIS, millis)
+
+
+def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post fields and link of every record, for reports that need nothing of the linked page."""
+    return post_rows(records.messages(spark, tables_dir))
 
 
 def _event_day() -> F.Column:
@@ -52,7 +62,7 @@ def top_linked_tracks(spark: SparkSession, tables_dir: str, k: int = TOP_TRACKS)
 def device_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of event time and device (null when the source had no anchor), the posts
     and their share of the day's posts."""
-    clean = records.clean_posts(spark, tables_dir)
+    clean = _posts(spark, tables_dir)
     days = keep_rows(clean.select(_event_day().alias("day"), "device"), F.col("day").isNotNull())
     counts = days.groupBy("day", "device").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("day"))
@@ -75,7 +85,7 @@ def late_posts(spark: SparkSession, tables_dir: str, late_after_ms: int = LATE_A
 def post_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per UTC hour of event time (``hour``, an instant) and language (null when the
     fail-stop rule left none)."""
-    clean = records.clean_posts(spark, tables_dir)
+    clean = _posts(spark, tables_dir)
     hours = F.floor(_event_millis() / F.lit(3_600_000)) * F.lit(3_600_000)
     dated = keep_rows(clean.select(hours.alias("__h"), "language"), F.col("__h").isNotNull())
     counts = dated.groupBy("__h", "language").agg(F.count(F.lit(1)).alias("posts"))
@@ -93,7 +103,7 @@ def hot_link_accounts(spark: SparkSession, tables_dir: str, min_posts: int = HOT
     Posts are counted per (account, link) map-side first, so an automated account holding a large
     share of all posts reaches the per-account step as a handful of rows.
     """
-    clean = records.clean_posts(spark, tables_dir)
+    clean = _posts(spark, tables_dir)
     linked = keep_rows(clean.select("user_id", "url"), F.col("user_id").isNotNull() & F.col("url").isNotNull())
     per_link = linked.groupBy("user_id", "url").agg(F.count(F.lit(1)).alias("n"))
     # The top link is the smallest of (-posts, url): most posts, then the smaller url.

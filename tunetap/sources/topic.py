@@ -36,19 +36,6 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
     return reader.load()
 
 
-def kafka_batch(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
-                starting_offsets: str = "earliest", ending_offsets: str = "latest") -> DataFrame:
-    """Read the records currently in ``topic`` as one batch."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("endingOffsets", ending_offsets)
-        .load()
-    )
-
-
 def subscribe(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records of one topic, every partition, values untouched."""
     return records.where(F.col("topic") == topic)
@@ -73,8 +60,9 @@ def as_records(messages: DataFrame, message: str = "message", topic: str = DEFAU
 
 
 def log_stream(spark: SparkSession, log_dir: str, starting_offsets: str = "earliest",
-               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a topic log stored as Parquet files with the record layout.
+               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+               topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Stream the records of ``topic`` from a log stored as Parquet files with the record layout.
 
     New files appended to ``log_dir`` are new records.  ``starting_offsets='latest'`` starts after
     the newest offset of each partition present at the first start: those end offsets are saved
@@ -84,14 +72,14 @@ def log_stream(spark: SparkSession, log_dir: str, starting_offsets: str = "earli
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(log_dir)
+    stream = subscribe(reader.parquet(log_dir), topic)
     if starting_offsets == "earliest":
         return stream
     if starting_offsets != "latest":
         raise ValueError("starting_offsets must be 'earliest' or 'latest'")
     if not checkpoint:
         raise ValueError("a checkpoint is required to start at the latest offsets")
-    ends = _start_offsets(spark, log_dir, checkpoint)
+    ends = _start_offsets(spark, log_dir, checkpoint, topic)
     cond = F.lit(False)
     for part, end in ends.items():
         cond = cond | ((F.col("partition") == int(part)) & (F.col("offset") <= end))
@@ -99,7 +87,7 @@ def log_stream(spark: SparkSession, log_dir: str, starting_offsets: str = "earli
     return stream.where(~cond)
 
 
-def _start_offsets(spark: SparkSession, log_dir: str, checkpoint: str) -> dict:
+def _start_offsets(spark: SparkSession, log_dir: str, checkpoint: str, topic: str) -> dict:
     path = os.path.join(checkpoint, "start_offsets.json")
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -111,7 +99,7 @@ def _start_offsets(spark: SparkSession, log_dir: str, checkpoint: str) -> dict:
             stream.close()
         return json.loads(text)
     try:
-        current = spark.read.schema(RECORD_SCHEMA).parquet(log_dir)
+        current = subscribe(spark.read.schema(RECORD_SCHEMA).parquet(log_dir), topic)
         rows = current.groupBy("partition").agg(F.max("offset").alias("end")).collect()
         ends = {str(r["partition"]): int(r["end"]) for r in rows}
     except Exception as err:
