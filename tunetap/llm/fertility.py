@@ -55,14 +55,14 @@ def text_counts(texts: pa.Array) -> list[np.ndarray]:
     raw, first, n = found.raw, found.first, len(texts)
     shown = ((raw & 0xC0) != 0x80) & ~words._SPACE[raw]
 
-    # Lines end at line feeds and at the end of each text.
-    ends = np.union1d(np.flatnonzero(raw == 10), found.offsets[1:])
-    starts = np.unique(np.concatenate((np.flatnonzero(raw == 10) + 1, found.offsets[:-1])))
+    # Lines begin with a text and after each line feed, and end at the next one or with the text.
+    breaks = np.flatnonzero(raw == 10)
+    starts = np.union1d(breaks + 1, found.offsets[:-1])
     starts = starts[starts < len(raw)]
-    ends = ends[np.searchsorted(ends, starts)]
-    worded = np.searchsorted(found.start, ends) > np.searchsorted(found.start, starts)
-    starts, ends = starts[worded], ends[worded]
     owner = np.searchsorted(found.offsets, starts, "right") - 1
+    ends = np.minimum(np.append(breaks, len(raw))[np.searchsorted(breaks, starts)], found.offsets[owner + 1])
+    worded = np.searchsorted(found.start, ends) > np.searchsorted(found.start, starts)
+    starts, ends, owner = starts[worded], ends[worded], owner[worded]
     later = _repeated(owner, words.span_hashes(raw, starts, ends))[1]
 
     owner_of_word = np.repeat(np.arange(n), np.diff(first))
