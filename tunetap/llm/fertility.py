@@ -23,6 +23,9 @@ from tunetap.llm.vocabularies import byte_bpe_encoder, ranks
 BANDED = ("chars_per_token", "fallback_share", "token_entropy")
 #: Bands reach this many interquartile ranges beyond the quartiles.
 REACH = 3.0
+#: Smallest interquartile range that counts. A few emoji or foreign words must not reject a text of a
+#: language that has no tokens for parts of characters otherwise.
+LEAST_RANGE = {"chars_per_token": 0.01, "fallback_share": 0.05, "token_entropy": 0.01}
 #: Shorter texts vary too much to be judged by their tokens, and rarer kinds of text have no bands.
 LEAST_TOKENS, LEAST_TEXTS = 64, 50
 #: Kinds and lengths whose bands are sent to all executors, 10 MB at most; more are joined by a shuffle.
@@ -139,7 +142,7 @@ def judge(measured: DataFrame, kind: str | None = "lang") -> DataFrame:
     inside = F.lit(True)
     for c in BANDED:
         low, high = F.col(f"band {c}")[0], F.col(f"band {c}")[1]
-        room = REACH * F.greatest(high - low, F.lit(0.01))
+        room = REACH * F.greatest(high - low, F.lit(LEAST_RANGE[c]))
         inside = inside & F.col(c).between(low - room, high + room)
     unjudged = (F.col("n_tokens") < LEAST_TOKENS) | F.coalesce(F.col("band texts") < LEAST_TEXTS, F.lit(True))
     out = table.join(bands, keys, "left").withColumn("kept", ~F.col("base_failed") & (unjudged | inside))
