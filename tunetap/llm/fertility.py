@@ -1,9 +1,9 @@
 """Quality rules: repetition counts, and how well a public vocabulary fits a text.
 
 Text that a tokenizer was made for gives long, varied tokens. Shouting, symbol noise and lists give
-short or monotonous ones. A text is rejected when its characters per token, its share of tokens
-that are mere parts of a character, or the entropy of its tokens lies far outside what texts of the
-same language and a similar length have.
+short or monotonous ones. A text is rejected when its characters per token lie far outside what
+texts of the same language and a similar length have, when far more of its tokens are mere parts of
+a character, or when the entropy of its tokens is far lower.
 """
 
 from __future__ import annotations
@@ -143,7 +143,10 @@ def judge(measured: DataFrame, kind: str | None = "lang") -> DataFrame:
     for c in BANDED:
         low, high = F.col(f"band {c}")[0], F.col(f"band {c}")[1]
         room = REACH * F.greatest(high - low, F.lit(LEAST_RANGE[c]))
-        inside = inside & F.col(c).between(low - room, high + room)
+        if c != "fallback_share":
+            inside = inside & (F.col(c) >= low - room)
+        if c != "token_entropy":
+            inside = inside & (F.col(c) <= high + room)
     unjudged = (F.col("n_tokens") < LEAST_TOKENS) | F.coalesce(F.col("band texts") < LEAST_TEXTS, F.lit(True))
     out = table.join(bands, keys, "left").withColumn("kept", ~F.col("base_failed") & (unjudged | inside))
     return out.select(*[c for c in table.columns if c not in keys], "kept").withColumnsRenamed({v: k for k, v in clash.items()})
