@@ -1,6 +1,7 @@
 import collections
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 
@@ -92,3 +93,19 @@ def test_language_counts_and_hot_accounts(spark, data_root):
     got = {r.user_id: (r.linked_posts, r.distinct_links, r.top_link, r.top_link_posts)
            for r in insights.hot_link_accounts(spark, folder, min_posts=5).collect()}
     assert got == want and want
+
+
+def test_link_first_seen(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    want = {}
+    for r in records.clean_posts(spark, folder).where("url is not null").collect():
+        times, users = want.setdefault(r["url"], ([], set()))
+        if r["timestamp_ms"] and re.fullmatch("[0-9]+", r["timestamp_ms"]):
+            times.append((int(r["timestamp_ms"]), r["tweet_id"]))
+        users |= {r["user_id"]} - {None}
+    found = insights.link_first_seen(spark, folder).selectExpr("*", "unix_millis(first_at) a", "unix_millis(last_at) b").collect()
+    assert len(found) == len(want)
+    for r in found:
+        times, users = want[r["url"]]
+        first, last = (min(times), max(times)) if times else ((None, None),) * 2
+        assert ((r["a"], r["first_tweet_id"]), (r["b"], r["last_tweet_id"]), r["accounts"]) == (first, last, len(users))

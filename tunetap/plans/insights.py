@@ -118,3 +118,22 @@ def hot_link_accounts(spark: SparkSession, tables_dir: str, min_posts: int = HOT
         "user_id", "linked_posts", "distinct_links", "top_link", "top_link_posts",
         (F.col("top_link_posts") / F.col("linked_posts")).alias("top_share"),
     )
+
+
+def link_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per link, the first and the latest post that carries it and how many accounts shared it.
+
+    Among posts of equal time the first takes the smallest id and the latest the greatest.  Links
+    whose posts have no event time keep null times and ids.
+    """
+    posts = _posts(spark, tables_dir).select("url", "tweet_id", "user_id", _event_millis().alias("millis"))
+    timed = F.when(F.col("millis").isNotNull(), F.struct("millis", "tweet_id"))
+    ends = keep_rows(posts, F.col("url").isNotNull()).groupBy("url").agg(
+        F.min(timed).alias("first"), F.max(timed).alias("last"), F.count_distinct("user_id").alias("accounts")
+    )
+    return ends.select(
+        "url",
+        F.timestamp_millis("first.millis").alias("first_at"), F.col("first.tweet_id").alias("first_tweet_id"),
+        F.timestamp_millis("last.millis").alias("last_at"), F.col("last.tweet_id").alias("last_tweet_id"),
+        "accounts",
+    )
