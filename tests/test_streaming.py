@@ -15,7 +15,8 @@ from pyspark.sql.utils import StreamingQueryException
 from tunetap.operators.clean import clean_rows
 from tunetap.operators.page_source import StoredPages
 from tunetap.schemas import CLEAN_COLUMNS, RECORD_SCHEMA, TRACK_PAGES_SCHEMA
-from tunetap.sinks import archive, batch_log, clean_table
+from tunetap.sinks import archive, batch_files, batch_log, clean_table
+from tunetap.sinks.batch_labels import BatchLabels
 from tunetap.sources import feed, topic
 from tunetap.streaming import consumer, producer, rebuild
 
@@ -149,6 +150,31 @@ def test_restart_continues_and_latest_skips_existing(spark, scratch_dir):
     assert counter(raw, ["tweet"]) == collections.Counter((m,) for m in MESSAGES[5:])
 
 
+def test_labels_rise_when_the_clock_steps_back_and_stay_on_replay(spark, scratch_dir):
+    times = iter([1000, 400, 400, 5000])
+    labels = BatchLabels(spark, scratch_dir, lambda: next(times))
+    assert [labels.label(0), labels.label(1), labels.label(3)] == [1000, 1001, 1002]
+    restarted = BatchLabels(spark, scratch_dir, lambda: next(times))
+    assert [restarted.label(3), restarted.label(4)] == [1002, 5000]
+
+
+def test_several_files_per_batch_and_a_planted_empty_folder(spark, scratch_dir):
+    pages = StoredPages(pages_df(spark))
+    write_log(spark, os.path.join(scratch_dir, "log"), 0, MESSAGES)
+    raw, clean = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "clean")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    stream = topic.log_stream(spark, os.path.join(scratch_dir, "log", "*"), "earliest", ckpt, 1)
+    q = consumer.start(topic.decode(stream), pages, raw, clean, ckpt, trigger={"availableNow": True},
+                       files_per_batch=3, parse_partitions=5)
+    q.awaitTermination()
+    assert [r.data_files for r in batch_files.data_files(spark, raw, ".avro").collect()] == [3]
+    assert [r.data_files for r in batch_files.data_files(spark, clean, ".parquet").collect()] == [3]
+    assert counter(clean_table.read_batches(spark, clean), CLEAN_COLUMNS) == expected_clean(spark, MESSAGES, pages)
+    assert batch_files.unlogged_folders(spark, raw, clean).count() == 0
+    os.makedirs(os.path.join(raw, "batch_id=7"))
+    assert [tuple(r) for r in batch_files.unlogged_folders(spark, raw, clean).collect()] == [("raw", "batch_id=7")]
+
+
 def test_rebuild_from_archive(spark, scratch_dir):
     pages = StoredPages(pages_df(spark))
     write_log(spark, os.path.join(scratch_dir, "log"), 0, MESSAGES)
@@ -206,9 +232,9 @@ def test_consumer_over_landed_files_one_per_batch(spark, scratch_dir):
     pages = StoredPages(pages_df(spark))
     clean = os.path.join(scratch_dir, "clean")
     q = consumer.start(msgs, pages, os.path.join(scratch_dir, "raw"), clean, os.path.join(scratch_dir, "ckpt"),
-                       trigger={"availableNow": True}, label="file_name")
+                       trigger={"availableNow": True}, source="file_name")
     q.awaitTermination()
-    logged = {(r.labels[0].label, r.raw_rows, r.clean_rows) for r in batch_log.read_log(spark, clean).collect()}
+    logged = {(r.first_source, r.raw_rows, r.clean_rows) for r in batch_log.read_log(spark, clean).collect()}
     assert logged == {("f1.jsonl", 2, 2), ("f3.jsonl", 1, 1)}
 
 
