@@ -72,16 +72,11 @@ class LivePages:
 
     def for_links(self, urls: DataFrame, rows_at_most: int | None = None) -> DataFrame:
         fetched = live_fetches(urls, self._fetch, self._site.host, self._partitions)
-        with_id = fetched.select(
-            "url",
-            F.xxhash64("url").alias("fetch_id"),
-            F.when(F.col("html").isNotNull(), 200).alias("status"),
-            F.lit("text/html").alias("content_type"),
-            "html",
+        answers = fetched.select(
+            "url", F.when(F.col("html").isNotNull(), 200).alias("status"), F.lit("text/html").alias("content_type"), "html"
         )
-        parsed = parse_pages(with_id, self._site, spread=False, include_failed=True)
-        meta = with_id.select("url", "fetch_id").join(parsed, "fetch_id", "left")
-        out = meta.withColumn("duration", parse_int_strict(F.col("duration_text")))
+        parsed = parse_pages(answers, self._site, spread=False, include_failed=True, key="url")
+        out = parsed.withColumn("duration", parse_int_strict(F.col("duration_text")))
         return materialize(out.select(*LOOKUP_COLUMNS))
 
     def done_with(self, lookup: DataFrame) -> None:

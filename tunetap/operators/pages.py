@@ -54,8 +54,8 @@ def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, site: SiteConfig = DEFAULT_SITE, spread: bool = True,
-                include_failed: bool = False) -> DataFrame:
-    """Title and meta values of every succeeded fetch: fetch_id, main_title, and one column per
+                include_failed: bool = False, key: str = "fetch_id") -> DataFrame:
+    """Title and meta values of every succeeded fetch: the ``key`` column, main_title, and one column per
     page property (song_title, artist, type, description, duration_text).
 
     Failed fetches are dropped, or kept with null values when ``include_failed``.
@@ -64,7 +64,7 @@ def parse_pages(pages: DataFrame, site: SiteConfig = DEFAULT_SITE, spread: bool
     columns = [c for c, _ in props]
     names = [p for _, p in props]
     schema = T.StructType(
-        [T.StructField("fetch_id", T.LongType()), T.StructField("main_title", T.StringType())]
+        [T.StructField(key, pages.schema[key].dataType), T.StructField("main_title", T.StringType())]
         + [T.StructField(c, T.StringType()) for c in columns]
     )
 
@@ -79,15 +79,15 @@ def parse_pages(pages: DataFrame, site: SiteConfig = DEFAULT_SITE, spread: bool
                 titles.append(title)
                 for slot, value in zip(values, found):
                     slot.append(value)
-            out = {"fetch_id": batch["fetch_id"], "main_title": titles}
+            out = {key: batch[key], "main_title": titles}
             out.update(dict(zip(columns, values)))
             yield pd.DataFrame(out)
 
     ok = fetch_succeeded(pages)
     if include_failed:
-        staged = pages.select("fetch_id", ok.alias("ok"), F.when(ok, F.col("html")).alias("html"))
+        staged = pages.select(key, ok.alias("ok"), F.when(ok, F.col("html")).alias("html"))
     else:
-        staged = pages.where(ok).select("fetch_id", F.lit(True).alias("ok"), "html")
+        staged = pages.where(ok).select(key, F.lit(True).alias("ok"), "html")
     if spread:
         staged = spread_for_parsing(staged)
     return staged.mapInPandas(parse, schema)
