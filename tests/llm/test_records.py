@@ -3,7 +3,9 @@
 import hashlib
 import math
 import random
+import tempfile
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -110,6 +112,19 @@ def test_word_scores(spark, monkeypatch):
     assert sum(found[i]["score"] for i in held) > sum(found[i]["base_score"] for i in held)
 
 
+def test_every_training_text_is_learned_from_once(spark, monkeypatch, scratch_dir):
+    def note(model, near, far, target, noise, seed):
+        with tempfile.NamedTemporaryFile("w", dir=scratch_dir, suffix=".n", delete=False) as out:
+            out.write(str(len(target)))
+        return model
+
+    monkeypatch.setattr(bilinear_lm, "learn_batches", note)
+    rows = [(i, " ".join(["word"] * (1 + i % 7)) + f" own{i}", i % 4 > 0) for i in range(200)]
+    bilinear_lm.word_scores(spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3), "learn")
+    learned = sum(int(p.read_text()) for p in Path(scratch_dir).glob("*.n"))
+    assert learned == sum(len(t.split()) + 1 for _, t, learn in rows if learn)
+
+
 def test_class_probabilities_add_up():
     model = bilinear_lm.Vectors.fresh(np.arange(bilinear_lm.CLASSES))
     rows = model.log_probabilities(np.arange(5), np.arange(5, 10))
