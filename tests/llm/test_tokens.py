@@ -103,6 +103,25 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert sum(kept.values()) >= 0.95 * (len(kept) - 1)
 
 
+def test_short_long_and_rare_texts_are_judged_too(spark):
+    # All texts are made up for the test, the faulty ones on purpose.
+    rng = random.Random(10)
+    said = "the people of this city have long known that water and work make a good life for all who stay here".split()
+
+    def plain(n):
+        return " ".join(rng.choices(said, k=n))
+
+    rows = [(i, plain(100), "en") for i in range(80)] + [(i, plain(100), "sv") for i in range(80, 90)] + [(90, plain(30), "en")]
+    short, long = "x9 $ # q7 | zz & % 4k * ~ @ 8 j2", plain(1000).upper()
+    ruled = " ".join("-" * (40 + i) for i in range(12))
+    poor = [(200, short, "en"), (201, long, "en"), (202, ruled, "sv")]
+    found = fertility.fertility(spark.createDataFrame(rows + poor, "doc_id long, text string, lang string"), RANKS)
+    verdicts = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in found.collect()}
+    assert [verdicts[i] for i, _, _ in poor] == [(False, False)] * 3
+    sound = [verdicts[i][1] for i, _, _ in rows if not verdicts[i][0]]
+    assert sum(sound) >= 0.95 * len(sound) > 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert byte_bpe.encode(none, RANKS).count() == 0

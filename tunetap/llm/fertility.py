@@ -3,7 +3,9 @@
 Text that a tokenizer was made for gives long, varied tokens. Shouting, symbol noise and lists give
 short or monotonous ones. A text is rejected when its characters per token lie far outside what
 texts of the same language and a similar length have, when far more of its tokens are mere parts of
-a character, or when the entropy of its tokens is far lower.
+a character, or when the entropy of its tokens is far lower. Where few texts are of the same
+language and length, all lengths of the language are the measure, and for a rare language fixed
+limits of its script.
 """
 
 from __future__ import annotations
@@ -26,15 +28,24 @@ REACH = 3.0
 #: Smallest interquartile range that counts. A few emoji or foreign words must not reject a text of a
 #: language that has no tokens for parts of characters otherwise.
 LEAST_RANGE = {"chars_per_token": 0.01, "fallback_share": 0.05, "token_entropy": 0.01}
-#: Shorter texts vary too much to be judged by their tokens, and rarer kinds of text have no bands.
-LEAST_TOKENS, LEAST_TEXTS = 64, 50
+#: Fewer texts make no band of their own.
+LEAST_TEXTS = 50
+#: Limits for rare languages: Latin letters, other alphabets, and scripts with three bytes a letter. They
+#: are wide, since the languages of a script differ. Entropy counts from what `usual_entropy` gives.
+LOWEST = {"chars_per_token": (1.0, 0.5, 0.3), "fallback_share": (0.0, 0.0, 0.0), "token_entropy": (-1.7, -2.2, -3.2)}
+HIGHEST = {"chars_per_token": (8.0, 4.0, 4.0), "fallback_share": (0.7, 1.0, 1.0), "token_entropy": (9.0, 9.0, 9.0)}
 #: Kinds and lengths whose bands are sent to all executors, 10 MB at most; more are joined by a shuffle.
 BROADCAST_BANDS = 100_000
 
-_COUNTS = pa.schema([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")])
+_COUNTS = pa.schema([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "script_group", "n_tokens")])
 _FIT = pa.schema([(n, pa.float64()) for n in BANDED])
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
+#: First bytes of letters by group of scripts; E2 begins punctuation.
+_LETTERS = np.zeros((3, 256), bool)
+_LETTERS[0, [*range(65, 91), *range(97, 123), *range(0xC3, 0xCB)]] = True
+_LETTERS[1, 0xCD:0xE0] = True
+_LETTERS[2, [0xE0, 0xE1, *range(0xE3, 0xEE)]] = True
 
 
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -53,7 +64,7 @@ def _repeated(owner: np.ndarray, hashes: np.ndarray):
 
 
 def text_counts(texts: pa.Array) -> list[np.ndarray]:
-    """Per text: words, code points in words, symbols, repeated lines, and words in repeated five-word windows."""
+    """Per text: words, code points in words, symbols, repeated lines, words in repeated five-word windows, and the group of scripts in `LOWEST`."""
     found = words.split(texts)
     raw, first, n = found.raw, found.first, len(texts)
     shown = ((raw & 0xC0) != 0x80) & ~words._SPACE[raw]
@@ -79,6 +90,7 @@ def text_counts(texts: pa.Array) -> list[np.ndarray]:
     return [
         np.diff(first), _sums(shown, found.offsets), _sums(_SYMBOLS[raw], found.offsets),
         np.bincount(owner[later], minlength=n), _sums(covered, first),
+        np.argmax([_sums(letters[raw], found.offsets) for letters in _LETTERS], axis=0),
     ]
 
 
@@ -121,38 +133,52 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def usual_entropy(n_tokens: Column) -> Column:
+    """About the entropy of a sound text's tokens: log2 of their number if few, levelling off at 7.2 bits."""
+    return F.pow(7.2**-4 + F.pow(F.log2(F.greatest(n_tokens, F.lit(2))), F.lit(-4.0)), F.lit(-0.25))
+
+
 def judge(measured: DataFrame, kind: str | None = "lang") -> DataFrame:
     """Add `base_failed` and `kept` to a measured table that is read twice (write it first).
 
     The bands come from all texts that pass the base rule, by column `kind` (a language or script;
-    null is a kind of its own) and by length, in powers of two of the token count.
+    null is a kind of its own) and by length, in powers of two of the token count. A kind and length
+    with fewer than `LEAST_TEXTS` texts takes the band of the whole kind, and a kind with fewer the
+    limits of its script. Bands are wider for texts shorter than those they come from.
     """
-    clash = {n: f"own {n}" for n in ("low", "high", "texts") if n in measured.columns}
-    table = measured.withColumnsRenamed(clash).withColumns({
+    table = measured.withColumns({
         "base_failed": base_failed(),
         "band kind": F.coalesce(F.col(kind).cast("string"), F.lit("")) if kind else F.lit(""),
         "band size": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
     })
     keys = ["band kind", "band size"]
-    quartiles = [F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"band {c}") for c in BANDED]
-    bands = table.where(~F.col("base_failed")).groupBy(*keys).agg(F.count("*").alias("band texts"), *quartiles)
-    bands = bands.checkpoint()
+    measures = {c: F.col(c) for c in BANDED} | {"token_entropy": F.col("token_entropy") - usual_entropy(F.col("n_tokens"))}
+    band = F.struct(
+        F.count("*").alias("texts"), F.percentile_approx("n_tokens", 0.5, 1000).alias("length"),
+        *[F.percentile_approx(x, [0.25, 0.75], 1000).alias(c) for c, x in measures.items()],
+    )
+    sound = table.where(~F.col("base_failed"))
+    own, whole = sound.groupBy(*keys).agg(band.alias("own")), sound.groupBy("band kind").agg(band.alias("whole"))
+    enough = F.when(F.col("own.texts") >= LEAST_TEXTS, F.col("own")).when(F.col("whole.texts") >= LEAST_TEXTS, F.col("whole"))
+    bands = own.join(whole, "band kind").select(*keys, enough.alias("band of text")).checkpoint()
     if bands.count() <= BROADCAST_BANDS:
         bands = F.broadcast(bands)
+    # Means over n tokens scatter with 1 / sqrt(n).
+    wider = F.sqrt(F.greatest(F.lit(1.0), F.col("band of text.length") / F.greatest("n_tokens", F.lit(1))))
     inside = F.lit(True)
-    for c in BANDED:
-        low, high = F.col(f"band {c}")[0], F.col(f"band {c}")[1]
-        room = REACH * F.greatest(high - low, F.lit(LEAST_RANGE[c]))
+    for c, x in measures.items():
+        low, high = F.col(f"band of text.{c}")[0], F.col(f"band of text.{c}")[1]
+        room = REACH * wider * F.greatest(high - low, F.lit(LEAST_RANGE[c]))
+        lowest, highest = (F.array(*map(F.lit, limits[c]))[F.col("script_group")] for limits in (LOWEST, HIGHEST))
         if c != "fallback_share":
-            inside = inside & (F.col(c) >= low - room)
+            inside = inside & (x >= F.coalesce(low - room, lowest))
         if c != "token_entropy":
-            inside = inside & (F.col(c) <= high + room)
-    unjudged = (F.col("n_tokens") < LEAST_TOKENS) | F.coalesce(F.col("band texts") < LEAST_TEXTS, F.lit(True))
-    out = table.join(bands, keys, "left").withColumn("kept", ~F.col("base_failed") & (unjudged | inside))
-    return out.select(*[c for c in table.columns if c not in keys], "kept").withColumnsRenamed({v: k for k, v in clash.items()})
+            inside = inside & (x <= F.coalesce(high + room, highest))
+    out = table.join(bands, keys, "left").withColumn("kept", ~F.col("base_failed") & inside)
+    return out.select(*[c for c in table.columns if c not in keys], "kept")
 
 
 def fertility(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", kind: str | None = "lang") -> DataFrame:
     """Measure and judge every text: one row per row of `docs` with the id, all counts, measures and `kept`."""
     some = docs.select(F.col(id_column), F.col(text_column).alias("text"), (F.col(kind) if kind else F.lit("")).alias("kind"))
-    return judge(materialize(measure(some, ranks_path).drop("text"), "text-measures"), "kind").drop("kind")
+    return judge(materialize(measure(some, ranks_path).drop("text"), "text-measures"), "kind").drop("kind", "script_group")
