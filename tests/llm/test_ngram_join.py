@@ -2,8 +2,11 @@
 
 import random
 import re
+import tempfile
+from pathlib import Path
 
 from tunetap.llm.ngram_join import ngram_components
+from tunetap.llm.tables import grouped
 
 
 def brute_force(texts, size=5, percent=80):
@@ -76,3 +79,22 @@ def test_large_group_is_dealt_over_several_trees(spark, monkeypatch):
     docs = spark.createDataFrame(list(given.items()), "doc_id long, text string")
     found = {r[0]: (r[1], r[2]) for r in ngram_components(docs).collect()}
     assert found == brute_force(given)
+
+
+def test_copies_of_a_set_reach_a_tree_once(spark, monkeypatch, scratch_dir):
+    def noted(batches, *keys):
+        for group in grouped(batches, *keys):
+            if "tree" in keys:
+                with tempfile.NamedTemporaryFile("w", dir=scratch_dir, suffix=".n", delete=False) as out:
+                    out.write(f"{group.num_rows} {len(set(group.column('set').to_pylist()))}")
+            yield group
+
+    monkeypatch.setattr("tunetap.llm.ngram_join.grouped", noted)
+    monkeypatch.setattr("tunetap.llm.ngram_join.ID_BITS", 1)  # every document falls on a marked bit
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(80)]
+    given = {i: edited(rng, base, 1) if i < 5 else " ".join(base) for i in range(60)}
+    found = {r[0]: (r[1], r[2]) for r in ngram_components(spark.createDataFrame(list(given.items()), "doc_id long, text string")).collect()}
+    assert found == brute_force(given)
+    sizes = [p.read_text().split() for p in Path(scratch_dir).glob("*.n")]
+    assert sizes and all(many == distinct for many, distinct in sizes)

@@ -33,9 +33,9 @@ ID_BITS = 1 << 21
 
 _SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("sketch", pa.binary()), ("lead", pa.binary())])
 _POSTINGS = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("set", pa.int64())])
-_GRAMS = pa.schema([("set", pa.int64()), ("grams", pa.binary())])
+_GRAMS = pa.schema([("id", pa.int64()), ("set", pa.int64()), ("grams", pa.binary())])
 _GROUPS = pa.schema([("grp", pa.int64()), ("set", pa.int64()), ("part", pa.int64())])
-_MEMBERS = _GROUPS.append(pa.field("wide", pa.bool_()))
+_MEMBERS = pa.schema([*_GROUPS, ("id", pa.int64()), ("wide", pa.bool_())])
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -232,10 +232,10 @@ def _shared_leads(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _grams_of(docs: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
-    """The whole n-gram sets (set, grams) of the documents with the ids in `leaders`, and of a few more.
+    """The whole n-gram sets (id, set, grams) of the documents with the ids in `leaders`, and of others.
 
     Ids are looked up in a table of `ID_BITS` hash bits, so that no text has to be shuffled. What
-    else falls on a marked bit is built in vain, but does no harm.
+    else falls on a marked bit is built in vain; a join by id and set leaves it out.
     """
     bit = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).cast("int").alias("bit")
     marked = np.zeros(ID_BITS, bool)
@@ -243,19 +243,24 @@ def _grams_of(docs: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(held.value).astype(bool)
+        marked, seen = np.unpackbits(held.value).astype(bool), set()
         for batch in batches:
             for part in slices(batch.filter(pa.array(marked[batch.column("bit").to_numpy()])), "text"):
-                sets = [s for s in gram_sets(part.column("text"), size) if len(s)]
-                yield rows(_GRAMS, [set_key(s) for s in sets], [s.tobytes() for s in sets])
+                new = []
+                for i, s in zip(part.column("id").to_pylist(), gram_sets(part.column("text"), size), strict=True):
+                    if len(s) and (key := (i, set_key(s))) not in seen:  # rows may repeat
+                        seen.add(key)
+                        new.append((*key, s.tobytes()))
+                if new:
+                    yield rows(_GRAMS, *zip(*new, strict=True))
 
-    return docs.where("id is not null").select("text", bit).mapInArrow(build, "set long, grams binary")
+    return docs.where("id is not null").select("id", "text", bit).mapInArrow(build, "id long, set long, grams binary")
 
 
 def _close_groups(groups: DataFrame, sets: DataFrame, percent: int, whole: bool) -> DataFrame:
     """The rows (grp, set, part) whose set may be similar to one of its group in another part.
 
-    Adds `wide`, which marks the sets that every tree of a large group needs: with `whole`, all
+    Adds `id`, the one document that stands for the set, and `wide`, which marks the sets that every tree of a large group needs: with `whole`, all
     outside the group's largest part, so that no link is missed, else one that ties the trees.
     """
 
@@ -268,14 +273,14 @@ def _close_groups(groups: DataFrame, sets: DataFrame, percent: int, whole: bool)
             kept = np.flatnonzero(may_link(group.column("n").to_numpy(), parts, arrays(group.column("sketch")), percent))
             if len(kept):
                 _, at, many = np.unique(parts[kept], return_inverse=True, return_counts=True)
-                yield rows(_MEMBERS, *group.select(["grp", "set", "part"]).take(pa.array(kept)).columns, at != many.argmax() if whole else np.arange(len(kept)) == 0)
+                yield rows(_MEMBERS, *group.select(["grp", "set", "part", "id"]).take(pa.array(kept)).columns, at != many.argmax() if whole else np.arange(len(kept)) == 0)
 
-    known = groups.join(sets, "set").select("grp", "set", "part", "n", "sketch")
-    return known.repartition("grp").sortWithinPartitions("grp", "n", "set").mapInArrow(sift, "grp long, set long, part long, wide boolean")
+    known = groups.join(sets, "set").select("grp", "set", "part", "id", "n", "sketch")
+    return known.repartition("grp").sortWithinPartitions("grp", "n", "set").mapInArrow(sift, "grp long, set long, part long, id long, wide boolean")
 
 
 def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """Links between the sets of each group (columns grp, set, part, wide) that are in different parts.
+    """Links between the sets of each group (columns grp, set, part, id, wide) that are in different parts.
 
     A large group is dealt over several trees; sets marked `wide` are in each of them.
     """
@@ -283,7 +288,7 @@ def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     trees = F.ceil(F.coalesce("many", F.lit(1)) / TREE_SETS).cast("int")
     own = F.array(F.pmod(F.xxhash64("set"), trees).cast("int"))
     tree = F.explode(F.when(F.col("wide"), F.sequence(F.lit(0), trees - 1)).otherwise(own))
-    dealt = groups.join(large, "grp", "left").select("grp", "set", "part", tree.alias("tree")).checkpoint()
+    dealt = groups.join(large, "grp", "left").select("grp", "set", "part", "id", tree.alias("tree")).checkpoint()
     if dealt.count() <= BROADCAST_ROWS:
         dealt = F.broadcast(dealt)
 
@@ -296,7 +301,7 @@ def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
                 if found:
                     yield rows(_EDGES, *np.array(found, np.int64).T)
 
-    joined = dealt.join(grams, "set").select("grp", "tree", "set", "part", "grams")
+    joined = dealt.join(grams, ["id", "set"]).select("grp", "tree", "set", "part", "grams")
     return joined.repartition("grp", "tree").sortWithinPartitions("grp", "tree").mapInArrow(link, "a long, b long")
 
 
@@ -324,7 +329,7 @@ def _open_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
 def _links_within(groups: DataFrame, named: DataFrame, docs: DataFrame, size: int, percent: int, whole: bool) -> DataFrame:
     """Links between sets of a group (grp, set, part), found by sketches and confirmed in trees."""
     close = materialize(_close_groups(groups, named, percent, whole), "ngram-close")
-    return _tree_edges(close, _grams_of(docs, named.join(close, "set", "left_semi"), size), percent)
+    return _tree_edges(close, _grams_of(docs, close, size), percent)
 
 
 def ngram_components(
