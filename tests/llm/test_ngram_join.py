@@ -5,7 +5,7 @@ import re
 import tempfile
 from pathlib import Path
 
-from tunetap.llm.ngram_join import ngram_components
+from tunetap.llm.ngram_join import may_link, ngram_components
 from tunetap.llm.tables import grouped
 
 
@@ -98,3 +98,23 @@ def test_copies_of_a_set_reach_a_tree_once(spark, monkeypatch, scratch_dir):
     assert found == brute_force(given)
     sizes = [p.read_text().split() for p in Path(scratch_dir).glob("*.n")]
     assert sizes and all(many == distinct for many, distinct in sizes)
+
+
+def test_sketches_of_a_large_group_are_compared_in_several_tasks(spark, monkeypatch, scratch_dir):
+    def noted(n, *others):
+        with tempfile.NamedTemporaryFile("w", dir=scratch_dir, suffix=".n", delete=False) as out:
+            out.write(str(len(n)))
+        return may_link(n, *others)
+
+    monkeypatch.setattr("tunetap.llm.ngram_join.may_link", noted)
+    monkeypatch.setattr("tunetap.llm.ngram_join.SKETCH_SETS", 6)
+    rng = random.Random(7)
+    base, passage = [f"w{i}" for i in range(80)], [f"p{i}" for i in range(30)]
+    texts = [edited(rng, base, 1) for _ in range(90)]
+    for k in range(25):  # pairs that share a passage with all others
+        own = passage + [f"k{k}x{i}" for i in range(20)]
+        texts += [" ".join(own), " ".join([*own, "end"])]
+    given = dict(enumerate(texts))
+    found = {r[0]: (r[1], r[2]) for r in ngram_components(spark.createDataFrame(list(given.items()), "doc_id long, text string")).collect()}
+    assert found == brute_force(given)
+    assert 0 < max(int(p.read_text()) for p in Path(scratch_dir).glob("*.n")) < 40

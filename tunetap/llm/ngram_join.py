@@ -24,6 +24,8 @@ from tunetap.llm.tables import arrays, grouped, materialize, rows, slices, whole
 
 #: Bits of a small set's sketch; larger sets have at least one bit for each n-gram.
 SKETCH_BITS = 1024
+#: Sets whose sketches are compared in one task, about; larger groups are dealt over several.
+SKETCH_SETS = 8192
 #: Sets in one prefix tree; larger groups are dealt over several trees that share one set.
 TREE_SETS = 1000
 #: Rows (group, set, tree) that are sent to all executors, 10 MB at most; more are joined by a shuffle.
@@ -257,26 +259,65 @@ def _grams_of(docs: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
     return docs.where("id is not null").select("id", "text", bit).mapInArrow(build, "id long, set long, grams binary")
 
 
+def _cells(groups: DataFrame, whole: bool) -> DataFrame:
+    """Deal groups of over `SKETCH_SETS` sets over cells; adds `cell`, and `outer` where `whole` deals a group.
+
+    With `whole`, any two sets in different parts meet in a cell. The largest part and the sets outside
+    it, marked `outer`, are cut into blocks, and each block of outer sets meets every other block. Else
+    each set is in one cell, and what that misses is left to a pass with `whole`.
+    """
+    def blocks(n):
+        return F.ceil(n / SKETCH_SETS).cast("int")
+
+    def block(n):
+        return F.pmod(F.xxhash64("set"), n).cast("int")
+
+    if whole:
+        sizes = groups.groupBy("grp", "part").agg(F.count("*").alias("n")).groupBy("grp")
+        sizes = sizes.agg(F.sum("n").alias("many"), F.max(F.struct("n", "part")).alias("most"))
+        inner, outer = blocks(F.col("most.n")), blocks(F.col("many") - F.col("most.n"))
+        outside, own = F.col("part") != F.col("most.part"), block(outer)
+        with_inner = F.transform(F.sequence(F.lit(0), inner - 1), lambda i: i * outer + own)
+        with_outer = F.transform(F.sequence(F.lit(0), outer - 1), lambda k: (inner + F.least(k, own)) * outer + F.greatest(k, own))
+        first = block(inner) * outer
+        cells = F.when(outside, F.concat(with_inner, with_outer)).otherwise(F.sequence(first, first + outer - 1))
+    else:
+        sizes = groups.groupBy("grp").agg(F.count("*").alias("many"))
+        outside, cells = F.lit(None).cast("boolean"), F.array(block(blocks(F.col("many"))))
+    large = F.broadcast(sizes.where(F.col("many") > SKETCH_SETS))  # few, as each has many rows
+    cell = F.explode(F.when(F.col("many").isNull(), F.array(F.lit(0))).otherwise(cells))
+    return groups.join(large, "grp", "left").select("grp", "set", "part", outside.alias("outer"), cell.alias("cell"))
+
+
 def _close_groups(groups: DataFrame, sets: DataFrame, percent: int, whole: bool) -> DataFrame:
     """The rows (grp, set, part) whose set may be similar to one of its group in another part.
 
-    Adds `id`, the one document that stands for the set, and `wide`, which marks the sets that every tree of a large group needs: with `whole`, all
-    outside the group's largest part, so that no link is missed, else one that ties the trees.
+    Adds `id`, the one document that stands for the set, and `wide`, which marks the sets that every
+    tree of a large group needs: with `whole`, all outside the group's largest part, so that no link
+    is missed, else one of each cell, which ties the trees.
     """
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped(batches, "grp"):
+        for group in grouped(batches, "grp", "cell"):
             if group.num_rows < 2:
                 continue
-            group = group.combine_chunks().to_batches()[0]
             parts = group.column("part").to_numpy()
             kept = np.flatnonzero(may_link(group.column("n").to_numpy(), parts, arrays(group.column("sketch")), percent))
-            if len(kept):
+            if not len(kept):
+                continue
+            if not whole:
+                wide = np.arange(len(kept)) == 0
+            elif group.column("outer")[0].is_valid:
+                wide = group.column("outer").to_numpy()[kept].astype(bool)
+            else:
                 _, at, many = np.unique(parts[kept], return_inverse=True, return_counts=True)
-                yield rows(_MEMBERS, *group.select(["grp", "set", "part", "id"]).take(pa.array(kept)).columns, at != many.argmax() if whole else np.arange(len(kept)) == 0)
+                wide = at != many.argmax()
+            yield rows(_MEMBERS, *(group.column(c).to_numpy()[kept] for c in ("grp", "set", "part", "id")), wide)
 
-    known = groups.join(sets, "set").select("grp", "set", "part", "id", "n", "sketch")
-    return known.repartition("grp").sortWithinPartitions("grp", "n", "set").mapInArrow(sift, "grp long, set long, part long, id long, wide boolean")
+    known = _cells(groups, whole).join(sets, "set").select("grp", "cell", "set", "part", "outer", "id", "n", "sketch")
+    known = known.repartition("grp", "cell").sortWithinPartitions("grp", "cell", "n", "set")
+    found = known.mapInArrow(sift, "grp long, set long, part long, id long, wide boolean")
+    return found.distinct() if whole else found  # outer sets are in several cells
 
 
 def _tree_edges(groups: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
