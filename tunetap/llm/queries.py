@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetap.llm import (
-    bilinear_lm, byte_bpe, fertility, ngram_join, packing, toxicity, unigram_counts, vector_join, warc,
+    bilinear_lm, byte_bpe, fertility, ngram_join, packing, token_store, tokenizer_alignment, toxicity, unigram_counts,
+    vector_join, warc, whitening,
 )
-from tunetap.llm.tables import shared_folder
-from tunetap.llm.vocabularies import byte_bpe_encoder, tokenizer_file
+from tunetap.llm.tables import materialize, shared_folder
+from tunetap.llm.vocabularies import byte_bpe_encoder, tokenizer_file, word_encoder
 
 #: The vocabulary that documents are packed and encoded with, and the id after each packed document.
 RANKS, END_OF_TEXT = "byte_bpe_50k.tiktoken", 1
@@ -97,3 +98,41 @@ def document_unigram_counts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings with the same label and a cosine of at least 0.93."""
     return vector_join.near_vectors(read(spark, folder, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every document's token ids, then look all documents up by their id; a checksum stands for the ids."""
+    docs, path = read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")
+    store = token_store.write_store(docs, lambda: word_encoder(path, END_OF_TEXT), shared_folder(spark, "token-store"), 49_408)
+    found = store.find(docs.select("doc_id").distinct(), "doc_id")
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every usable embedding along the principal components of all, in steps of 1/64, and how far the result is from white."""
+    found = read(spark, folder, "embeddings").where(whitening.usable("embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    found = found.select("vec_id", steps.alias("steps"))
+    by = whitening.fit(found, components, "steps")
+    sums = F.lit([int(s) for s in by.sums]).cast("array<long>")
+    off = F.zip_with("steps", sums, lambda x, s: by.count * x - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    white = materialize(whitening.whiten(found.withColumn("deviation", deviation), by, "steps").drop("steps"), "whitened")
+    error = whitening.fit(white, vector_column="whitened").distance_from_white()
+    explained = F.lit([float(v) / by.total for v in by.variances]).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(by.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how common these links are in all."""
+    ranks, pieces = tokenizer_file(RANKS), tokenizer_file("piece_bpe_32k.model")
+    found = tokenizer_alignment.align(
+        read(spark, folder, "documents"), lambda: tokenizer_alignment.byte_level(ranks), lambda: tokenizer_alignment.pieces(pieces)
+    )
+    sizes = {name: (F.length(c) / 4).cast("long") for name, c in {"n_a": "a", "n_b": "b", "n_groups": "a_sizes"}.items()}
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = materialize(found.withColumns({**sizes, "groups_sha256": digest}).drop("groups"), "aligned-tokens", "zstd")
+    return tokenizer_alignment.link_counts(found, ["doc_id", *sizes, "groups_sha256"])

@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
+def materialize(frame: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write `frame` as Parquet in the shared folder and read it back.
 
     Later steps start from the files, so a lost executor costs no earlier work and what a step
@@ -33,7 +33,7 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = shared_folder(spark, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -36,3 +36,38 @@ def byte_bpe_encoder(path: str, end: int | None = None):
     encode = _encoding(path).encode_ordinary
     tail = [] if end is None else [end]
     return lambda text: np.array(encode(text) + tail, np.uint32)
+
+
+@cache
+def _library(path: str):
+    from tokenizers import Tokenizer
+
+    found = Tokenizer.from_file(path)
+    found.encode_special_tokens = True  # the strings of special tokens are ordinary text
+    return found
+
+
+def word_encoder(path: str, end: int | None = None, remembered: int = 32 << 20):
+    """A function from UTF-8 bytes to token ids (little-endian unsigned 32-bit), followed by the id `end`.
+
+    For vocabularies that drop white space, so that no token reaches over it: each distinct word is
+    encoded by the tokenizers library once, as long as the words held take up to `remembered` bytes.
+    """
+    library, known, held = _library(path), {}, 0
+    tail = b"" if end is None else int(end).to_bytes(4, "little")
+
+    def encode(text: bytes) -> bytes:
+        nonlocal held
+        found = text.split()  # ASCII white space only, which every such vocabulary drops
+        new = set(found).difference(known)
+        if new:
+            if held > remembered:
+                known.clear()
+                new, held = set(found), 0
+            for word in new:
+                ids = library.encode(word.decode(), add_special_tokens=False).ids
+                known[word] = np.array(ids, "<u4").tobytes()
+                held += len(word) + len(known[word]) + 150  # what the two objects and their entry take
+        return b"".join(map(known.__getitem__, found)) + tail
+
+    return encode
