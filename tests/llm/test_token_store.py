@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tunetap.llm import token_store, tokenizer_alignment, whitening
@@ -18,7 +19,7 @@ def texts():
     """Random strings, made up for the test, with odd white space, scripts and special tokens' strings."""
     rng = random.Random(5)
     parts = ["The ", "cat", "s", "'ll", " ", "\n", "\t", "\x85", "\x1c", " ", "é", "é", "ΣΑΣ", "中文", "😀", "12", "##", "<|endoftext|>",
-             "<s>", "<0x41>", "aaaa", "ing", "\x00", "-----"]
+             "<s>", "<0x41>", "aaaa", "ing", "\x00", "-----", " ", " "]
     return [None, "", " ", "a" * 3000, "long text " * 3000, "a ▁ b", *("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(200))]
 
 
@@ -63,7 +64,10 @@ def test_an_empty_store(spark, scratch_dir):
 
 def test_forgotten_words_are_encoded_again(texts):
     often, never = word_encoder(WORDS, 1), word_encoder(WORDS, 1, remembered=0)
-    assert all(often((t or "").encode()) == never((t or "").encode()) for t in texts)
+    given = [(t or "").encode() for t in texts] + ["Ab.c,'s 'Sx a's» d»,f é,g (h)i5*6½ º ª. ʰ; ǅ!".encode()]
+    assert often(given) == [never([t])[0] for t in given]
+    library = Tokenizer.from_file(WORDS)
+    assert np.frombuffer(often(given)[-1], "<u4").tolist() == [*library.encode(given[-1].decode(), add_special_tokens=False).ids, 1]
 
 
 @pytest.mark.parametrize("values", [
@@ -132,13 +136,14 @@ def test_alignment_equals_one_walk(spark, texts, monkeypatch):
     rows = [(None if i == 6 else i, t, 0) for i, t in enumerate([*texts, *texts[20:30]])]
     table = spark.createDataFrame(rows, "doc_id long, text string, pairs int").repartition(3)
     found = tokenizer_alignment.align(table, lambda: tokenizer_alignment.byte_level(ranks), lambda: tokenizer_alignment.pieces(model)).cache()
+    sentences = SentencePieceProcessor(model_file=model)
     first, second = tokenizer_alignment.byte_level(ranks), tokenizer_alignment.pieces(model)
     want = {}
     for name, text, _ in rows:
         want[name] = []
         if text:
             a = library.encode(" " + text, add_special_tokens=False).ids
-            b = second.encode(text).tolist()
+            b = sentences.encode(text)
             if b"".join(second.tokens[i] for i in b) == b" " + text.encode():
                 want[name] = plain_groups([(i, first.tokens[i]) for i in a], [(i, second.tokens[i]) for i in b])
     got = {r["doc_id"]: r["groups"] for r in found.collect()}

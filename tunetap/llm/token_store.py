@@ -197,12 +197,12 @@ def _read_index(path: str) -> tuple[PerfectHash, np.ndarray]:
 
 
 def write_store(
-    texts: DataFrame, encoder: Callable[[], Callable[[bytes], bytes]], folder: str, ids_below: int = 1 << 32,
+    texts: DataFrame, encoder: Callable[[], Callable[[list[bytes]], list[bytes]]], folder: str, ids_below: int = 1 << 32,
     key_column: str = "doc_id", text_column: str = "text",
 ) -> TokenStore:
     """Encode every text and write the ids into `folder`, a new one that all executors share, in ascending order of keys.
 
-    `encoder` is called once per task and returns the function from a text's UTF-8 bytes to its token
+    `encoder` is called once per task and returns the function from texts in UTF-8 to their token
     ids (little-endian unsigned 32-bit), all less than `ids_below`. A null text is an empty one. Texts
     with equal keys are stored one after another; those without a key come first. Other columns are
     ignored. A task that is run again writes a new file, and only files of finished tasks are listed.
@@ -215,11 +215,10 @@ def write_store(
         for batch in batches:
             for part in slices(batch, "text"):
                 done = []
-                for value, text in zip(part.column("hash").to_pylist(), part.column("text"), strict=True):
+                for value, ids in zip(part.column("hash").to_pylist(), encode(part.column("text").to_pylist()), strict=True):
                     if out is None:
                         store, inner, path = _new_file(folder, "ids", shard)
                         out = store.open_output_stream(inner)
-                    ids = encode(text.as_buffer().to_pybytes())
                     out.write(ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes())
                     if last and last[0] == value:
                         last[2] += 1

@@ -3,7 +3,10 @@
 Two tokenizers cut a text at different bytes. Where tokens of both end at the same byte lies a shared
 cut. An interval of the text is divided at a shared cut near its middle, found by bisection, and both
 halves are treated likewise; an interval without one inside is a group, whose tokens belong together.
-All intervals of many texts are divided at once.
+
+No token of these vocabularies reaches from a word over the space behind it, so the space between two
+words is a shared cut wherever it occurs. Texts are divided there first, and each distinct word is
+encoded and divided once. All intervals of many words are divided at the same time.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,39 +29,47 @@ from tunetap.llm.vocabularies import _encoding, ranks
 #: Most frequent id pairs whose counts every task holds. The others are looked up by a join; any number gives the same result.
 LISTED = 500_000
 #: Id pairs that a task gathers before it passes on their counts.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
+
+
+#: Bytes of words whose groups a task remembers.
+REMEMBERED = 64 << 20
+
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 @dataclass
 class Vocabulary:
-    """`encode` gives a text's token ids, `tokens` the bytes of each id."""
+    """`encode` gives the token ids of words, each with a space in front; `tokens` are the bytes of each id."""
 
-    encode: Callable[[str], np.ndarray]
+    encode: Callable[[list[str]], list[list[int]]]
     tokens: list[bytes]
 
 
 @cache
 def byte_level(path: str) -> Vocabulary:
-    """A byte-level BPE vocabulary in a file of ranks; it reads a text with a space in front."""
-    found, library = ranks(path), _encoding(path)
+    """A byte-level BPE vocabulary in a file of ranks."""
+    found, encode = ranks(path), _encoding(path).encode_ordinary
     tokens = [b""] * (max(found.values()) + 1)
     for token, rank in found.items():
         tokens[rank] = token
-    return Vocabulary(lambda text: library.encode_to_numpy(" " + text, disallowed_special=()), tokens)
+    return Vocabulary(lambda words: [encode(" " + w) for w in words], tokens)
 
 
 @cache
 def pieces(path: str) -> Vocabulary:
-    """A sentencepiece vocabulary, which puts a space in front of a text itself."""
+    """A sentencepiece vocabulary, which puts the space in front itself."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
 
     def content(piece: str) -> bytes:
+        if re.search("[^▁]▁", piece):
+            raise ValueError(f"the piece {piece!r} reaches over the end of a word")
         byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
-    return Vocabulary(lambda text: np.array(model.encode(text), np.uint32), [content(model.id_to_piece(i)) for i in range(len(model))])
+    return Vocabulary(lambda words: model.encode(words, num_threads=1), [content(model.id_to_piece(i)) for i in range(len(model))])
 
 
 def shared_groups(a: np.ndarray, b: np.ndarray, intervals: np.ndarray) -> np.ndarray:
@@ -102,6 +114,28 @@ def _shown(decimals: np.ndarray, a: np.ndarray, b: np.ndarray, groups: np.ndarra
     return out
 
 
+def word_groups(words: list[str], sides: tuple[Vocabulary, Vocabulary], decimals: np.ndarray) -> Iterator[tuple[bytes, ...] | None]:
+    """For each word the five values that `align` returns for a text; None if tokens don't give the word back."""
+    ids = [v.encode(words) for v in sides]
+    whole = [b" " + w.encode() for w in words]
+    for v, side in zip(sides, ids, strict=True):
+        whole = [w if b"".join(map(v.tokens.__getitem__, x)) == w else None for w, x in zip(whole, side, strict=True)]
+    ids = [[x if w else [] for x, w in zip(side, whole, strict=True)] for side in ids]
+    firsts = [np.cumsum([0, *map(len, side)]) for side in ids]
+    ids = [np.array(list(chain.from_iterable(side)), np.int64) for side in ids]
+    ends = [np.cumsum(np.array([len(t) for t in v.tokens])[x]) for v, x in zip(sides, ids, strict=True)]
+    bounds = np.stack((firsts[0][:-1], firsts[0][1:], firsts[1][:-1], firsts[1][1:]), 1)
+    groups = shared_groups(*ends, bounds[bounds[:, 0] < bounds[:, 1]])
+    own = np.searchsorted(groups[:, 0], firsts[0])
+    shown = _shown(decimals, *ids, groups)
+    parts = [(x.astype("<u4").tobytes(), 4 * cuts) for x, cuts in zip(ids, firsts, strict=True)]
+    parts += [((groups[:, i + 1] - groups[:, i]).astype("<u4").tobytes(), 4 * own) for i in (0, 2)]
+    parts.append((shown.tobytes(), shown.itemsize * (firsts[0] + firsts[1])))
+    cut = [[raw[i:j] for i, j in pairwise(cuts.tolist())] for raw, cuts in parts]
+    cut[4] = [x.replace(b"\0", b"") for x in cut[4]]
+    return (found if w else None for w, found in zip(whole, zip(*cut, strict=True), strict=True))
+
+
 def align(
     texts: DataFrame, one: Callable[[], Vocabulary], other: Callable[[], Vocabulary], id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -109,36 +143,31 @@ def align(
 
     Returns the id column, `a` and `b` (ids, little-endian unsigned 32-bit), `a_sizes` and `b_sizes` (the
     same kind of numbers: how many tokens each group takes), and `groups`, the same as text: the decimal
-    ids of each group, as in `a1,a2|b1;a3|b2,b3`. `one` and `other` are called in each task. Texts that are null or empty, or whose bytes the tokens don't give back with a space in front,
-    have no tokens. Rows with equal or null ids stay apart.
+    ids of each group, as in `a1,a2|b1;a3|b2,b3`. `one` and `other` are called in each task. Texts that are
+    null or empty, or whose bytes the tokens don't give back with a space in front, have no tokens. Rows
+    with equal or null ids stay apart.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = one(), other()
-        lengths = [np.array([len(t) for t in v.tokens], np.int64) for v in sides]
-        decimals = np.array([[f"{i}{mark}" for i in range(max(map(len, lengths)))] for mark in ",|;"], "S")
+        decimals = np.array([[f"{i}{mark}" for i in range(max(len(v.tokens) for v in sides))] for mark in ",|;"], "S")
+        known, held, none = {}, 0, (b"",) * 5
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [[], []]
-                for text in part.column("text").to_pylist():
-                    found = [v.encode(text) for v in sides] if text else [np.zeros(0, np.uint32)] * 2
-                    whole = b" " + (text or "").encode()
-                    same = all(b"".join(map(v.tokens.__getitem__, x.tolist())) == whole for v, x in zip(sides, found, strict=True))
-                    for side, x in zip(ids, found, strict=True):
-                        side.append(x if same else x[:0])
-                firsts = [np.cumsum([0, *map(len, side)]) for side in ids]
-                ends = [np.cumsum(n[np.concatenate(side)]) for n, side in zip(lengths, ids, strict=True)]
-                bounds = np.stack((firsts[0][:-1], firsts[0][1:], firsts[1][:-1], firsts[1][1:]), 1)
-                groups = shared_groups(*ends, bounds[bounds[:, 0] < bounds[:, 1]])
-                own = np.searchsorted(groups[:, 0], firsts[0])
-                columns = [[x.astype("<u4").tobytes() for x in side] for side in ids]
-                for sizes in ((groups[:, 1] - groups[:, 0]).astype("<u4"), (groups[:, 3] - groups[:, 2]).astype("<u4")):
-                    columns.append([sizes[i:j].tobytes() for i, j in zip(own[:-1], own[1:], strict=True)])
-                shown = _shown(decimals, *(np.concatenate(side) for side in ids), groups)
-                cuts = firsts[0] + firsts[1]
-                columns.append([shown[i:j].tobytes().replace(b"\0", b"")[:-1] for i, j in zip(cuts[:-1], cuts[1:], strict=True)])
+                found = [_BETWEEN_WORDS.split(text) if text else [] for text in part.column("text").to_pylist()]
+                if held > REMEMBERED:
+                    known.clear()
+                    held = 0
+                new = [*set().union(*found).difference(known)]
+                known.update(zip(new, word_groups(new, sides, decimals), strict=True))
+                held += sum(map(len, new)) * 12 + 400 * len(new)  # about what the objects and their entries take
+                columns = []
+                for words in found:
+                    groups = [known[w] for w in words]
+                    columns.append([b"".join(x) for x in zip(*groups, strict=True)] if groups and None not in groups else none)
+                *numbers, shown = zip(*columns, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), *(pa.array(c, pa.binary()) for c in columns[:4]), pa.array(columns[4], pa.binary()).cast(pa.string())],
+                    [part.column("id"), *(pa.array(c, pa.binary()) for c in numbers), pa.array([x[:-1] for x in shown], pa.binary()).cast(pa.string())],
                     ["id", "a", "b", "a_sizes", "b_sizes", "groups"],
                 )
 

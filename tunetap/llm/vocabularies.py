@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -47,27 +48,44 @@ def _library(path: str):
     return found
 
 
-def word_encoder(path: str, end: int | None = None, remembered: int = 32 << 20):
-    """A function from UTF-8 bytes to token ids (little-endian unsigned 32-bit), followed by the id `end`.
+#: Places where a letter or digit meets a mark, which lower-case vocabularies with word ends never join.
+_BEFORE_MARK = re.compile(rb"(?<=[a-z0-9])(?=[*#$%&,.;:!?|<>()])")
 
-    For vocabularies that drop white space, so that no token reaches over it: each distinct word is
-    encoded by the tokenizers library once, as long as the words held take up to `remembered` bytes.
+
+def word_encoder(path: str, end: int | None = None, remembered: int = 96 << 20):
+    """A function from texts in UTF-8 to their token ids (little-endian unsigned 32-bit), each followed by the id `end`.
+
+    For vocabularies with word ends that drop white space and case, so that no token reaches over a
+    word: each distinct word is encoded by the tokenizers library once, as long as the words held take
+    up to `remembered` bytes.
     """
     library, known, held = _library(path), {}, 0
     tail = b"" if end is None else int(end).to_bytes(4, "little")
-
-    def encode(text: bytes) -> bytes:
+    closing = np.zeros(library.get_vocab_size(), bool)
+    closing[[i for token, i in library.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def learn(words: list[bytes]) -> None:
+        # Words of letters alone end with their only token that closes a word, so many can be encoded at once.
+        plain = [w for w in words if w.decode().isalpha()]
+        ids = np.array(library.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, "<u4")
+        raw, start = ids.tobytes(), 0
+        for word, at in zip(plain, (4 * np.flatnonzero(closing[ids]) + 4).tolist(), strict=True):
+            known[word] = raw[start:at]
+            start = at
+        for word in words:
+            if word not in known:
+                known[word] = np.array(library.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(texts: list[bytes]) -> list[bytes]:
         nonlocal held
-        found = text.split()  # ASCII white space only, which every such vocabulary drops
-        new = set(found).difference(known)
+        found = [_BEFORE_MARK.sub(b" ", text.lower()).split() for text in texts]
+        if held > remembered:
+            known.clear()
+            held = 0
+        new = [*set().union(*found).difference(known)]
         if new:
-            if held > remembered:
-                known.clear()
-                new, held = set(found), 0
-            for word in new:
-                ids = library.encode(word.decode(), add_special_tokens=False).ids
-                known[word] = np.array(ids, "<u4").tobytes()
-                held += len(word) + len(known[word]) + 150  # what the two objects and their entry take
-        return b"".join(map(known.__getitem__, found)) + tail
+            learn(new)
+            held += sum(map(len, new)) * 2 + 170 * len(new)  # about what the objects and their entries take
+        return [b"".join(map(known.__getitem__, words)) + tail for words in found]
 
     return encode
