@@ -70,6 +70,17 @@ def test_vectors_link_as_all_pairs_do(spark, monkeypatch):
     assert vector_join.near_vectors(table.limit(0)).count() == 0
 
 
+def test_few_and_short_vectors_are_compared(spark):
+    rng = np.random.default_rng(12)
+    x = [rng.normal(size=size).round(1) + 0.01 for size in (1, 2, 3, 5) for _ in range(size + 1)]
+    for count in (1, 3, 5, len(x)):
+        some = x[-count:]
+        rows = [(i, v.tolist(), 1) for i, v in enumerate(some)]
+        found = vector_join.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+        want = {i: sum(j != i and len(v) == len(w) and v @ w >= 0.93 * np.linalg.norm(v) * np.linalg.norm(w) for j, w in enumerate(some)) for i, v in enumerate(some)}
+        assert {r["vec_id"]: r["n_links"] for r in found} == want
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     rng = random.Random(6)
     plain = [f"w{c}rd" + rng.choice("abcdefgh") * 2 for c in "aeiou" * 8]

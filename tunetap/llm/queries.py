@@ -11,6 +11,7 @@ from tunetap.llm import (
 )
 from tunetap.llm.tables import materialize, shared_folder
 from tunetap.llm.vocabularies import byte_bpe_encoder, tokenizer_file, word_encoder
+from tunetap.session import apply_recommended
 
 #: The vocabulary that documents are packed and encoded with, and the id after each packed document.
 RANKS, END_OF_TEXT = "byte_bpe_50k.tiktoken", 1
@@ -128,6 +129,7 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document, and how common these links are in all."""
+    apply_recommended(spark)  # small Arrow batches: a row holds several times its text
     ranks, pieces = tokenizer_file(RANKS), tokenizer_file("piece_bpe_32k.model")
     found = tokenizer_alignment.align(
         read(spark, folder, "documents"), lambda: tokenizer_alignment.byte_level(ranks), lambda: tokenizer_alignment.pieces(pieces)

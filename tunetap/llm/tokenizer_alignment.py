@@ -33,7 +33,7 @@ GATHERED = 1_000_000
 
 
 #: Bytes of words whose groups a task remembers.
-REMEMBERED = 64 << 20
+REMEMBERED = 128 << 20
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 

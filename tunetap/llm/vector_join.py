@@ -147,8 +147,9 @@ def near_vectors(
     numbered = ranged.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK.bit_length() - 1))
     blocks = materialize(numbered.select("g", "size", "block", "cell", "node", "copies", "v"), "vector-blocks")
 
-    # Blocks of one group whose cells are more than one apart in a direction can't hold a link.
-    box = [f(F.col("cell")[i]).alias(f"{n}{i}") for i in range(DIRECTIONS) for f, n in ((F.min, "low"), (F.max, "high"))]
+    # Blocks of one group whose cells are more than one apart in a direction can't hold a link. Few or
+    # short vectors have fewer directions; the missing ones are null and rule nothing out.
+    box = [f(F.get("cell", F.lit(i))).alias(f"{n}{i}") for i in range(DIRECTIONS) for f, n in ((F.min, "low"), (F.max, "high"))]
     boxes = blocks.groupBy("g", "size", "block").agg(*box)
     close = F.col("p.block") <= F.col("q.block")
     for i in range(DIRECTIONS):

@@ -52,12 +52,13 @@ def _library(path: str):
 _BEFORE_MARK = re.compile(rb"(?<=[a-z0-9])(?=[*#$%&,.;:!?|<>()])")
 
 
-def word_encoder(path: str, end: int | None = None, remembered: int = 96 << 20):
+@cache
+def word_encoder(path: str, end: int | None = None, remembered: int = 224 << 20):
     """A function from texts in UTF-8 to their token ids (little-endian unsigned 32-bit), each followed by the id `end`.
 
     For vocabularies with word ends that drop white space and case, so that no token reaches over a
     word: each distinct word is encoded by the tokenizers library once, as long as the words held take
-    up to `remembered` bytes.
+    up to `remembered` bytes. A process that runs several tasks keeps them from one to the next.
     """
     library, known, held = _library(path), {}, 0
     tail = b"" if end is None else int(end).to_bytes(4, "little")
