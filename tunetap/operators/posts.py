@@ -129,3 +129,17 @@ def with_post_fields(df: DataFrame, message: str = "message", keep_source: bool
     if keep_source:
         out.append(f"CASE WHEN __v IS NOT NULL AND {_string_ok('$.source')} THEN {source} END AS source")
     return ranked.selectExpr(*base, *out)
+
+
+def with_strings(df: DataFrame, paths: dict[str, str], message: str = "message") -> DataFrame:
+    """Add a column for each name in ``paths``: the JSON string at that path of a valid message, else null.
+
+    Fields are read on their own, without the fail-stop rule; the message is parsed once.
+    """
+    base = [ident(c) for c in df.columns]
+    parsed = df.selectExpr(*base, f"{strict_object_sql(ident(message))} AS __v")
+    found = [
+        f"CASE WHEN {_string_ok(path)} THEN try_variant_get({_get(path)}, '$', 'string') END AS {ident(name)}"
+        for name, path in paths.items()
+    ]
+    return parsed.selectExpr(*base, *found)

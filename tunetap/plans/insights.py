@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tunetap.functions.times import event_day, event_millis
 from tunetap.operators.clean import post_rows
 from tunetap.operators.filters import keep_rows
 from tunetap.operators.posts import with_post_fields
@@ -19,14 +20,8 @@ TOP_TRACKS = 10
 LATE_AFTER_MS = 3_600_000
 
 
-# The last millisecond of the year 9999, the latest time that Spark's timestamps hold.
-LAST_EVENT_MILLIS = 253_402_300_799_999
-
-
 def _event_millis() -> F.Column:
-    text = F.col("timestamp_ms")
-    millis = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
-    return F.when(millis <= LAST_EVENT_MILLIS, millis)
+    return event_millis(F.col("timestamp_ms"))
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +31,7 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _event_day() -> F.Column:
     """UTC day of the event time, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(_event_millis() / F.lit(86_400_000)).cast("int"))
+    return event_day(F.col("timestamp_ms"))
 
 
 def top_linked_tracks(spark: SparkSession, tables_dir: str, k: int = TOP_TRACKS) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for, applied only where the session leaves them unset: AQE
 # re-plans joins and coalesces small shuffles at run time; Arrow batches stay small because page
-# bodies can be large.  No result depends on the session time zone.
+# bodies can be large; streaming state that may outgrow memory is kept on disk.  No result depends
+# on the session time zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -3,6 +3,9 @@
 Batch ``n`` is written to ``<root>/batch_id=<n>/`` in overwrite mode, so a replayed batch replaces
 exactly its own output and earlier batches are never touched.  Reading the root discovers the
 ``batch_id`` column and prunes by it.
+
+Older archives have a flat layout, with all files in the root; they can be continued by appending and are
+read by the same function.
 """
 
 from __future__ import annotations
@@ -37,6 +40,11 @@ def write_batch(raw: DataFrame, root: str, batch_id: int) -> None:
     raw.select("tweet").write.format(avro_format(raw.sparkSession)).mode("overwrite").save(batch_folder(root, batch_id))
 
 
+def append_rows(raw: DataFrame, folder: str) -> None:
+    """Append ``tweet`` rows to an archive in the flat layout, as new files beside those already there."""
+    raw.select("tweet").write.format(avro_format(raw.sparkSession)).mode("append").save(folder)
+
+
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every archived row with its batch_id; empty when nothing was archived yet."""
     if not _exists(spark, root):

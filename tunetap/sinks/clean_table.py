@@ -36,11 +36,18 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     if not _exists(spark, root):
         empty = spark.createDataFrame([], CLEAN_SCHEMA)
         return empty.withColumn("batch_millis", F.lit(None).cast("bigint")).withColumn("data_file", F.lit(None).cast("string"))
+    return read_folders(spark, root, [root])
+
+
+def read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """As :func:`read_batches`, from the given batch folders of ``root`` only."""
+    if not folders:
+        return read_batches(spark, os.path.join(root, "_none"))
     df = (
         spark.read.schema(CLEAN_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(root)
+        .parquet(*folders)
     )
     path = F.col("_metadata.file_path")
     millis = F.regexp_extract(path, r"/([0-9]+)\.parquet/[^/]*\z", 1)
