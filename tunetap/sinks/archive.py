@@ -19,8 +19,21 @@ from tunetap.schemas import RAW_SCHEMA
 _AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+_formats: dict[str, str] = {}
+
+
 def avro_format(spark: SparkSession) -> str:
-    """The Avro source name: the short name when it is registered, else the built-in class."""
+    """The Avro source name: the short name when it is registered, else the built-in class.
+
+    It is looked up once per application, since a consumer asks for it in every batch.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _formats:
+        _formats[application] = _find_format(spark)
+    return _formats[application]
+
+
+def _find_format(spark: SparkSession) -> str:
     jvm = spark._jvm
     try:
         jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
