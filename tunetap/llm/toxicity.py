@@ -13,7 +13,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache, cached_property
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -39,25 +39,30 @@ _MEASURES = pa.schema([("score", pa.float64()), ("weight", pa.float64()), ("n_hi
 _WORDS = pa.schema([("feature", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
 
 
-@cache
-def _folds() -> list[str | None]:
-    """What each character of the basic plane becomes; None drops it."""
-    table: list[str | None] = []
-    for code in range(0x10000):
-        c = unicodedata.normalize("NFKC", chr(code)).lower() if 0xFF00 <= code < 0xFFF0 else chr(code).lower()
-        kind = unicodedata.category(c[0])
-        if kind in ("Cf", "Mn"):
-            table.append(None)
-        elif c in STAND_INS or c in LOOK_ALIKES:
-            table.append(STAND_INS.get(LOOK_ALIKES.get(c, c), LOOK_ALIKES.get(c)))
+class _Folds(dict):
+    """What each character becomes, worked out where it is first met; an empty string drops it."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        plain = unicodedata.normalize("NFKD", c)
+        if unicodedata.category(c) in ("Cf", "Mn", "Me"):
+            folded = ""
+        elif c in STAND_INS or unicodedata.category(c)[0] in "LN" or (len(plain) == 1 and plain.isalnum()):
+            parts = [LOOK_ALIKES.get(p, p) for p in plain.lower() if unicodedata.category(p) != "Mn"]
+            folded = "".join(STAND_INS.get(p, p) for p in parts)
         else:
-            table.append(c if kind[0] in "LN" or kind == "Cs" else " ")
-    return table
+            folded = " "
+        self[code] = folded
+        return folded
+
+
+_FOLDS = _Folds()
 
 
 def fold(text: str) -> str:
-    """Lower case, look-alikes and stand-ins as Latin letters, all else but letters and digits as a space."""
-    return " " + unicodedata.normalize("NFC", text).translate(_folds()) + " "
+    """Lower case without accents; look-alikes, styled letters and stand-ins as Latin letters, all
+    else but letters and digits as a space."""
+    return f" {text.translate(_FOLDS)} "
 
 
 @dataclass
@@ -95,8 +100,14 @@ class Lexicon:
 def hits(automaton: ahocorasick.Automaton | None, folded: str) -> list[tuple[int, int, float]]:
     """Start, end and weight of each lexicon term in a folded text that no exception phrase covers."""
     found = [(end + 1 - n, end + 1, weight) for end, (n, weight) in automaton.iter(folded)] if automaton else []
-    excused = [(a, b) for a, b, weight in found if weight is None]
-    return [h for h in found if h[2] is not None and not any(a <= h[0] and h[1] <= b for a, b in excused)]
+    # From the last end to the first, a term is covered if a phrase met so far starts no later.
+    kept, covered = [], len(folded)
+    for start, end, weight in sorted(found, key=lambda h: (-h[1], h[2] is not None)):
+        if weight is None:
+            covered = min(covered, start)
+        elif start < covered:
+            kept.append((start, end, weight))
+    return kept[::-1]
 
 
 def _signals(weight, count):
@@ -109,8 +120,8 @@ def _counted(docs: DataFrame, features) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
                 seen[toxic].update(features(fold(text)))
         names = list(seen[0] | seen[1])
         yield rows(_WORDS, names, [seen[1][n] for n in names], [seen[0][n] for n in names])
@@ -189,12 +200,10 @@ def _measured(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """`docs` without the text, with its `score`, `weight`, the summed weight of its hits, `n_hits` and `n_words`."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            kept = [n for n in batch.schema.names if n != "text"]
-            found = rows(_MEASURES, *zip(*map(lexicon.score, batch.column("text").to_pylist()), strict=True))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *found.columns], [*kept, *_MEASURES.names])
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            kept = [n for n in part.schema.names if n != "text"]
+            found = rows(_MEASURES, *zip(*map(lexicon.score, part.column("text").to_pylist()), strict=True))
+            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in kept), *found.columns], [*kept, *_MEASURES.names])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes if n != "text")
     return docs.mapInArrow(measure, f"{schema}, score double, weight double, n_hits long, n_words long")
@@ -212,12 +221,15 @@ def toxicity(docs: DataFrame, lexicon: Lexicon, id_column: str = "doc_id", text_
 
 
 def toxic_rows_removed(docs: DataFrame, lexicon: Lexicon, limit: float, text_column: str = "text") -> DataFrame:
-    """The rows of `docs`, unchanged, whose text scores below `limit`."""
+    """The rows of `docs`, unchanged, whose text scores below `limit`.
+
+    A null or empty text has no hits and stays; repeated rows are judged each for itself.
+    """
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [lexicon.score(text)[0] < limit for text in batch.column(text_column).to_pylist()]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+        for part in (part for batch in batches for part in slices(batch, text_column)):
+            kept = [lexicon.score(text)[0] < limit for text in part.column(text_column).to_pylist()]
+            yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(sift, docs.schema)
 
