@@ -29,6 +29,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 SAMPLE_RECORDS, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 4 << 20, 64 << 10
 #: Payloads below this size are always stored.
 REVISIT_BYTES = 1000
+#: Tasks over which the pages with one and the same payload are spread.
+SPREAD = 64
 
 _ARCHIVES = pa.schema([("archive", pa.string()), ("records", pa.int64())])
 _RECORDS = pa.schema([
@@ -113,11 +115,17 @@ def read_archive(source) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def marked_revisits(pages: DataFrame) -> DataFrame:
-    """Pages (page_id, url, payload) with `digest` and `refers_to`, the page whose equal payload is stored."""
+    """Pages (page_id, url, payload) with `digest` and `refers_to`, the page whose equal payload is stored.
+
+    Only digests that occur more than once are joined back, each `SPREAD` times, so that the copies
+    of a common page meet theirs in many tasks.
+    """
     pages = pages.withColumns({"digest": F.sha1("payload"), "refers_to": F.lit(None).cast("long")})
     large = F.length("payload") >= REVISIT_BYTES
-    stored = pages.where(large).groupBy("digest").agg(F.max("page_id").alias("stored"))
-    found = pages.where(large).drop("refers_to").join(stored, "digest", "left")
+    stored = pages.where(large).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("copies"))
+    stored = stored.where("copies > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).drop("copies")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int")
+    found = pages.where(large).drop("refers_to").withColumn("part", part).join(stored, ["digest", "part"], "left")
     again = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
     return found.select("page_id", "url", "payload", "digest", again.alias("refers_to")).union(
         pages.where(~large).select("page_id", "url", "payload", "digest", "refers_to")
@@ -158,7 +166,10 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of the archives named in column `archive`: page_id, url, record_type, refers_to,
-    payload_bytes, payload_digest (hexadecimal SHA-1) and payload (null for revisits)."""
+    payload_bytes, payload_digest (hexadecimal SHA-1) and payload (null for revisits).
+
+    Each archive is read by a task of its own; their number is counted first.
+    """
 
     def number(text: str | None) -> int | None:
         return int(text) if text is not None else None
@@ -181,4 +192,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     yield rows(_RECORDS, *zip(*held, strict=True))
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return archives.select("archive").repartition("archive").mapInArrow(read, schema)
+    # A stated number of partitions is kept, while Spark would merge those of a few short paths into one.
+    return archives.select("archive").repartitionByRange(max(1, archives.count()), "archive").mapInArrow(read, schema)
