@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def _plain(column: str) -> Column:
-    return F.regexp_replace(F.coalesce(column, F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
+def _plain(column: str, missing: str = "") -> Column:
+    return F.regexp_replace(F.coalesce(column, F.lit(missing)), r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
+def _role() -> Column:
+    """The role on one line and without marks, so that it can't end its own turn or begin another."""
+    return F.regexp_replace(_plain("role", "user"), r"[\r\n]+", " ")
 
 
 def _rendered(turns: Column) -> Column:
@@ -44,8 +49,9 @@ def format_preferences(turns: DataFrame, id_column: str = "conv_id") -> DataFram
     """Format pairs of conversations, given as rows of (id, chosen, turn, role, text).
 
     `chosen` tells the preferred conversation from the rejected one. Returns per id: `prompt`, the
-    longest run of equal first turns, rendered once; `n_prompt_turns`; and `chosen` and `rejected`,
-    the remaining turns as parts (text, learn) whose texts joined are the completion.
+    longest run of equal first turns, rendered once; `n_prompt_turns`; `chosen` and `rejected`,
+    the remaining turns as parts (text, learn) whose texts joined are the completion; and `differ`,
+    false for equal conversations, which hold no preference to learn from.
 
     Repeated rows count once. Turns with the same number follow each other by role and text, those
     without a number come last. A null role is the user's, a null text is empty. Equal conversations
@@ -56,13 +62,14 @@ def format_preferences(turns: DataFrame, id_column: str = "conv_id") -> DataFram
         F.col(id_column).alias("id"), "chosen",
         F.struct(
             F.col("turn").isNull().alias("unplaced"), "turn",
-            F.coalesce("role", F.lit("user")).alias("role"), _plain("text").alias("text"),
+            _role().alias("role"), _plain("text").alias("text"),
         ).alias("said"),
     )
     both = known.groupBy("id").agg(_told(True).alias("good"), _told(False).alias("bad"))
     differ = F.array_position(F.zip_with("good", "bad", lambda a, b: a.eqNullSafe(b)), False)
-    both = both.withColumn("same", F.when(differ > 0, differ - 1).otherwise(F.size("good")).cast("int"))
+    both = both.withColumns({"differ": differ > 0, "same": F.when(differ > 0, differ - 1).otherwise(F.size("good")).cast("int")})
     return both.select(
         F.col("id").alias(id_column), _rendered(F.slice("good", F.lit(1), F.col("same"))).alias("prompt"),
         F.col("same").alias("n_prompt_turns"), _masked(_rest("good")).alias("chosen"), _masked(_rest("bad")).alias("rejected"),
+        F.coalesce(F.col("differ"), F.lit(False)).alias("differ"),
     )
