@@ -2,9 +2,11 @@
 
 Vectors of length one with a cosine of at least c lie within sqrt(2 - 2c) of each other. They are
 projected on their leading principal directions, put into a grid of cells that wide, and sorted by
-cell. The sorted sequence is cut into blocks, and each pair of blocks is joined by halving both
-intervals again and again, leaving out halves whose projections are provably too far apart. What is
-left is compared exactly, as products of small matrices.
+cell. The sorted sequence is cut into blocks. Pairs of blocks whose projections are provably too far
+apart are left out before anything moves; the others are joined by halving both intervals again and
+again, leaving out distant halves in the same way. What is left is compared exactly, as products of
+small matrices. How much can be left out depends on the vectors: much if they form clusters, hardly
+anything if they fill the sphere evenly.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from tunetap.llm.components import connected
 from tunetap.llm.tables import grouped, materialize, rows
 
 #: Principal directions of the grid, and vectors from which they are found. Any directions give the same links.
-DIRECTIONS, SAMPLE = 6, 10_000
+DIRECTIONS, SAMPLE = 16, 10_000
 #: Vectors in a block, which one task holds twice, and in an interval that is compared at once.
 BLOCK, LEAF = 8192, 512
 
@@ -104,6 +106,25 @@ def block_links(one, other, cosine: float, axes: np.ndarray, same: bool):
     return (counts + counts2, None, edges) if same else (counts, counts2, edges)
 
 
+def close_blocks(blocks: DataFrame, reach: float) -> DataFrame:
+    """Pairs of blocks (g, size, one, other) that may hold vectors within `reach` of each other.
+
+    `blocks` has a row per vector: its group `g`, `size`, `block` and `place`, its projections. The
+    boxes around the projections of two blocks are as far apart as their nearest corners. Few or
+    short vectors have fewer directions; the missing ones are null and add no distance.
+    """
+    box = [f(F.get("place", F.lit(i))).alias(f"{n}{i}") for i in range(DIRECTIONS) for f, n in ((F.min, "low"), (F.max, "high"))]
+    boxes = blocks.groupBy("g", "size", "block").agg(*box)
+    apart = F.lit(0.0)
+    for i in range(DIRECTIONS):
+        gap = F.greatest(F.lit(0.0), F.col(f"p.low{i}") - F.col(f"q.high{i}"), F.col(f"q.low{i}") - F.col(f"p.high{i}"))
+        apart = apart + gap * gap
+    close = (F.col("p.block") <= F.col("q.block")) & (apart <= (reach + 1e-9) ** 2)
+    same_kind = (F.col("p.g") == F.col("q.g")) & (F.col("p.size") == F.col("q.size"))
+    pairs = boxes.alias("p").join(boxes.alias("q"), same_kind & close)
+    return pairs.select("p.g", "p.size", F.col("p.block").alias("one"), F.col("q.block").alias("other"))
+
+
 def near_vectors(
     vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding", group_column: str = "label"
 ) -> DataFrame:
@@ -133,32 +154,22 @@ def near_vectors(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = []
+            places = []
             for v in batch.column("v").to_pylist():
                 turned = axes.get(len(v), np.eye(len(v))[:, :DIRECTIONS])
-                cells.append(np.floor((unit([v]) @ turned)[0] / width).astype(int).tolist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cell"])
+                places.append((unit([v]) @ turned)[0].tolist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.list_(pa.float64()))], [*batch.schema.names, "place"])
 
     schema = ", ".join(f"{n} {t}" for n, t in nodes.dtypes)
-    placed = nodes.mapInArrow(place, f"{schema}, cell array<int>").withColumn("size", F.size("v"))
+    placed = nodes.mapInArrow(place, f"{schema}, place array<double>").withColumn("size", F.size("v"))
+    placed = placed.withColumn("cell", F.transform("place", lambda x: F.floor(x / width)))
     order = ["g", "size", "cell", "node"]
     # The place in the sorted sequence, as a partition and a position in it, gives the block.
     ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK.bit_length() - 1))
-    blocks = materialize(numbered.select("g", "size", "block", "cell", "node", "copies", "v"), "vector-blocks")
-
-    # Blocks of one group whose cells are more than one apart in a direction can't hold a link. Few or
-    # short vectors have fewer directions; the missing ones are null and rule nothing out.
-    box = [f(F.get("cell", F.lit(i))).alias(f"{n}{i}") for i in range(DIRECTIONS) for f, n in ((F.min, "low"), (F.max, "high"))]
-    boxes = blocks.groupBy("g", "size", "block").agg(*box)
-    close = F.col("p.block") <= F.col("q.block")
-    for i in range(DIRECTIONS):
-        apart = (F.col(f"p.low{i}") > F.col(f"q.high{i}") + 1) | (F.col(f"q.low{i}") > F.col(f"p.high{i}") + 1)
-        close = close & ~F.coalesce(apart, F.lit(False))
-    same_kind = (F.col("p.g") == F.col("q.g")) & (F.col("p.size") == F.col("q.size"))
-    pairs = boxes.alias("p").join(boxes.alias("q"), same_kind & close).select("p.g", "p.size", F.col("p.block").alias("one"), F.col("q.block").alias("other"))
-    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-    dealt = sides.join(blocks.drop("cell"), ["g", "size", "block"]).withColumn("pair", F.xxhash64("g", "size", "one", "other"))
+    blocks = materialize(numbered.select("g", "size", "block", "place", "node", "copies", "v"), "vector-blocks")
+    sides = close_blocks(blocks, width).withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+    dealt = sides.join(blocks.drop("place"), ["g", "size", "block"]).withColumn("pair", F.xxhash64("g", "size", "one", "other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "pair"):
