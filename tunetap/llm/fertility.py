@@ -178,6 +178,18 @@ def judge(measured: DataFrame, kind: str | None = "lang") -> DataFrame:
     return out.select(*[c for c in table.columns if c not in keys], "kept")
 
 
+def poor_rows_removed(docs: DataFrame, ranks_path: str, text_column: str = "text", kind: str = "lang") -> DataFrame:
+    """The rows of `docs`, unchanged, that the quality rules keep.
+
+    A null text has no words and goes; repeated rows are judged each for itself. Columns of any name
+    pass through: they are numbered while the measures stand beside them. Names must differ by more than case.
+    """
+    numbered = docs.toDF(*(f"column {i}" for i in range(len(docs.columns))))
+    held = dict(zip(docs.columns, numbered.columns, strict=True))
+    measured = materialize(measure(numbered, ranks_path, held[text_column]), "measured-texts")
+    return judge(measured, held.get(kind)).where("kept").select(*numbered.columns).toDF(*docs.columns)
+
+
 def fertility(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", kind: str | None = "lang") -> DataFrame:
     """Measure and judge every text: one row per row of `docs` with the id, all counts, measures and `kept`."""
     some = docs.select(F.col(id_column), F.col(text_column).alias("text"), (F.col(kind) if kind else F.lit("")).alias("kind"))

@@ -58,16 +58,15 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in sequences of 2048, with a checksum of each piece's ids."""
-    return pack_tokens(read(spark, folder, "documents"))
+    return pack_tokens(read(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def pack_tokens(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2048 tokens; a checksum stands for each piece's ids."""
+    """Pack documents into sequences of 2048 tokens; `ids` holds each piece's as little-endian unsigned 32-bit integers."""
     path = tokenizer_file(RANKS)
-    pieces = packing.pack(docs, lambda: byte_bpe_encoder(path, END_OF_TEXT))
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return packing.pack(docs, lambda: byte_bpe_encoder(path, END_OF_TEXT))
 
 
 def document_word_scores(spark: SparkSession, folder: str) -> DataFrame:
