@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetap.llm import queries
-from tunetap.llm.fertility import judge, measure
+from tunetap.llm.fertility import poor_rows_removed
 from tunetap.llm.ngram_join import ngram_components
 from tunetap.llm.tables import materialize
 from tunetap.llm.toxicity import toxic_rows_removed
@@ -17,14 +17,13 @@ from tunetap.llm.vocabularies import tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents with a toxicity of 0.7 or more."""
+    """Leave out documents with a toxicity of 0.7 or more. Documents without text stay."""
     return toxic_rows_removed(docs, queries.document_lexicon(spark, folder), 0.7)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
-    measured = materialize(measure(docs, tokenizer_file(queries.RANKS)), "measured-documents")
-    return judge(measured).where("kept").select(*docs.columns)
+    """Leave out documents that the quality rules reject, those without text among them."""
+    return poor_rows_removed(docs, tokenizer_file(queries.RANKS))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048."""
+    """Pack the tokens of all documents into sequences of 2048: one row per piece, with its token ids."""
     return queries.pack_tokens(docs)
 
 
