@@ -25,13 +25,17 @@ def link_candidates_sql(message: str, host: str = DEFAULT_HOST) -> str:
     return f"transform({found}, x -> replace(x, {quote(chr(92))}, ''))"
 
 
-def longest_link_sql(candidates: str) -> str:
-    """SQL text of :func:`longest_link` over the SQL array expression ``candidates``."""
-    best = (
-        f"aggregate({candidates}, CAST(NULL AS STRING), "
+def longest_sql(texts: str) -> str:
+    """SQL text of the longest string, in code points, of the SQL array expression ``texts``; the first wins a tie."""
+    return (
+        f"aggregate({texts}, CAST(NULL AS STRING), "
         "(acc, x) -> CASE WHEN acc IS NULL OR length(x) > length(acc) THEN x ELSE acc END)"
     )
-    return f"concat('https://', {best})"
+
+
+def longest_link_sql(candidates: str) -> str:
+    """SQL text of :func:`longest_link` over the SQL array expression ``candidates``."""
+    return f"concat('https://', {longest_sql(candidates)})"
 
 
 def has_link(message: Column, host: str = DEFAULT_HOST) -> Column:

@@ -68,8 +68,14 @@ def _string_ok(path: str) -> str:
     return f"coalesce(schema_of_variant({_get(path)}) = 'STRING', false)"
 
 
-def _follower_sql() -> str:
-    v = _get("$.user.followers_count")
+def string_sql(path: str) -> str:
+    """SQL text of the JSON string at ``path`` of the parsed message; null for a value of another type."""
+    return f"CASE WHEN {_string_ok(path)} THEN try_variant_get({_get(path)}, '$', 'string') END"
+
+
+def follower_sql(path: str = "$.user.followers_count") -> str:
+    """SQL text of the follower count at ``path``: a number or integer string in int range, else null."""
+    v = _get(path)
     kind = f"schema_of_variant({v})"
     digits = f"regexp_extract(try_variant_get({v}, '$', 'string'), {quote(r'\A\s*([+-]?[0-9]+)\s*\z')}, 1)"
     number = f"({kind} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%')"
@@ -103,7 +109,7 @@ def with_post_fields(df: DataFrame, message: str = "message", keep_source: bool
     good = "CASE WHEN __v IS NULL THEN 0 " + " ".join(
         f"WHEN NOT ({c}) THEN {i}" for i, c in enumerate(checks)
     ) + f" ELSE {len(checks)} END"
-    with_fc = parsed.selectExpr(*base, "__v", f"{_follower_sql()} AS __fc")
+    with_fc = parsed.selectExpr(*base, "__v", f"{follower_sql()} AS __fc")
     ranked = with_fc.selectExpr(*base, "__v", "__fc", f"CAST({good} AS INT) AS good_fields")
 
     def s(i: int, name: str) -> str:
@@ -138,8 +144,4 @@ def with_strings(df: DataFrame, paths: dict[str, str], message: str = "message")
     """
     base = [ident(c) for c in df.columns]
     parsed = df.selectExpr(*base, f"{strict_object_sql(ident(message))} AS __v")
-    found = [
-        f"CASE WHEN {_string_ok(path)} THEN try_variant_get({_get(path)}, '$', 'string') END AS {ident(name)}"
-        for name, path in paths.items()
-    ]
-    return parsed.selectExpr(*base, *found)
+    return parsed.selectExpr(*base, *(f"{string_sql(path)} AS {ident(name)}" for name, path in paths.items()))

@@ -11,9 +11,11 @@ from tunetap.config import DEFAULT_SITE, DEFAULT_TOPIC, SiteConfig
 from tunetap.functions.device import device_name as device_of
 from tunetap.functions.links import link_candidates as candidates_of
 from tunetap.operators.clean import clean_rows, post_link, sample_hot_links
+from tunetap.operators.daily_posts import DELIVERY_ORDER
 from tunetap.operators.filters import keep_rows
 from tunetap.operators.pages import page_lookup
 from tunetap.operators.posts import with_post_fields
+from tunetap.operators.reposts import missing_posts
 from tunetap.plans.tables import table
 from tunetap.session import materialize, spread_for_parsing
 from tunetap.sources import topic
@@ -87,6 +89,12 @@ def longest_link(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAUL
     return df.select(*KEYS, post_link("message", site).alias("url"))
 
 
+def recover_reposted_posts(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Posts that no record delivers but that reposts carry in full."""
+    recs = topic.decode(spread_for_parsing(records(spark, tables_dir)), keep=DELIVERY_ORDER)
+    return missing_posts(recs, site)
+
+
 def lookup(spark: SparkSession, tables_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The materialized page lookup of the stored fetches."""
     return materialize(page_lookup(table(spark, tables_dir, "track_pages"), site))
