@@ -44,7 +44,7 @@ class _Folds(dict):
 
     def __missing__(self, code: int) -> str:
         c = chr(code)
-        plain = unicodedata.normalize("NFKD", c)
+        plain = unicodedata.normalize("NFKC", c)
         if unicodedata.category(c) in ("Cf", "Mn", "Me"):
             folded = ""
         elif c in STAND_INS or unicodedata.category(c)[0] in "LN" or (len(plain) == 1 and plain.isalnum()):
@@ -56,13 +56,22 @@ class _Folds(dict):
         return folded
 
 
-_FOLDS = _Folds()
+class _Bare(dict):
+    """The folded letter below the accents of each character; characters without accents stay."""
+
+    def __missing__(self, code: int) -> str:
+        base, *marks = unicodedata.normalize("NFD", chr(code))
+        found = LOOK_ALIKES.get(base, base)
+        self[code] = STAND_INS.get(found, found) if marks and all(unicodedata.category(m) == "Mn" for m in marks) else chr(code)
+        return self[code]
+
+
+_FOLDS, _BARE = _Folds(), _Bare()
 
 
 def fold(text: str) -> str:
-    """Lower case without accents; look-alikes, styled letters and stand-ins as Latin letters, all
-    else but letters and digits as a space."""
-    return f" {text.translate(_FOLDS)} "
+    """Lower case; look-alikes, styled letters and stand-ins as Latin letters, all else but letters and digits as a space."""
+    return f" {unicodedata.normalize('NFC', text).translate(_FOLDS)} "
 
 
 @dataclass
@@ -98,11 +107,16 @@ class Lexicon:
 
 
 def hits(automaton: ahocorasick.Automaton | None, folded: str) -> list[tuple[int, int, float]]:
-    """Start, end and weight of each lexicon term in a folded text that no exception phrase covers."""
-    found = [(end + 1 - n, end + 1, weight) for end, (n, weight) in automaton.iter(folded)] if automaton else []
+    """Start, end and weight of each lexicon term in a folded text that no exception phrase covers.
+
+    Terms are found as they are and below accents, each place once: accents tell words apart, but
+    they must not hide one.
+    """
+    forms = {folded, folded.translate(_BARE)} if automaton else ()
+    found = {(end + 1 - n, end + 1, weight) for form in forms for end, (n, weight) in automaton.iter(form)}
     # From the last end to the first, a term is covered if a phrase met so far starts no later.
     kept, covered = [], len(folded)
-    for start, end, weight in sorted(found, key=lambda h: (-h[1], h[2] is not None)):
+    for start, end, weight in sorted(found, key=lambda h: (-h[1], h[2] is not None, h[0])):
         if weight is None:
             covered = min(covered, start)
         elif start < covered:
