@@ -4,6 +4,7 @@ import collections
 import fractions
 import os
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -124,6 +125,17 @@ def test_influence_in_circles_and_at_ends(spark):
     assert influence(table.limit(0)).count() == 0
 
 
+def test_influence_over_many_edges_broadcasts_none(spark, monkeypatch):
+    module = sys.modules[influence.__module__]
+    monkeypatch.setattr(module, "BROADCAST_EDGES", 0)
+    plans, keep = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "d"), *((f"h{i}", "a") for i in range(40))]
+    check_influence(influence(spark.createDataFrame(edges, "reposter string, author string")).collect(), edges)
+    steps = [p for p in plans if "Union" in p and "share" in p]
+    assert steps and all("ShuffledHashJoin" in p and "Broadcast" not in p for p in steps)
+
+
 def test_removing_a_term_loses_what_only_it_matches(spark, folder):
     found = {r["term_id"]: r for r in feed.term_yield(spark, folder).collect()}
     terms = spark.read.parquet(f"{folder}/tracked_terms.parquet").cache()

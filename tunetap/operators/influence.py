@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from tunetap.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
+from tunetap.operators.joins import row_count_at_most
 from tunetap.session import materialize
 
 PASSED_ON = 0.85
@@ -22,6 +22,8 @@ PASSED_ON = 0.85
 TOLERANCE = 1e-4
 # Steps between two looks at what is left.
 STEPS = 4
+# Up to this many pairs of accounts are broadcast in every step; more are joined by shuffle.
+BROADCAST_EDGES = 5_000
 
 
 def influence(reposts: DataFrame, passed_on: float = PASSED_ON, tolerance: float = TOLERANCE) -> DataFrame:
@@ -38,8 +40,9 @@ def influence(reposts: DataFrame, passed_on: float = PASSED_ON, tolerance: float
     edges = materialize(found.groupBy("reposter", "author").agg(F.count(F.lit(1)).alias("n")))
     made = edges.groupBy("reposter").agg(F.sum("n").alias("made"))
     edges_out = materialize(edges.join(made, "reposter").select("reposter", "author", (F.col("n") / F.col("made") * passed_on).alias("share")))
-    if row_count_at_most(edges_out, BROADCAST_MAX_ROWS):
-        edges_out = F.broadcast(edges_out)
+    small = row_count_at_most(edges_out, BROADCAST_EDGES)
+    # Without the hint, Spark would broadcast whichever side is small enough, again in every step.
+    edges_out = F.broadcast(edges_out) if small else edges_out.hint("shuffle_hash")
     received = edges.groupBy(F.col("author").alias("user_id")).agg(F.sum("n").alias("reposts"))
     accounts = materialize(
         received.union(edges.select(F.col("reposter").alias("user_id"), F.lit(0).cast("bigint").alias("reposts")))
