@@ -8,9 +8,10 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tunetap.llm import bilinear_lm, toxicity, vector_join, warc
+from tunetap.llm import bilinear_lm, toxicity, vector_join, warc, words
 from tunetap.llm.preferences import format_preferences
 from tunetap.llm.tables import shared_folder
 
@@ -123,6 +124,16 @@ def test_word_scores(spark, monkeypatch):
     assert sum(found[i]["score"] for i in held) > sum(found[i]["base_score"] for i in held)
 
 
+def test_listed_words_are_the_most_frequent_of_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(bilinear_lm, "LISTED", 3)
+    # The second word is about as frequent as the third, so that a part of the texts may order them wrongly.
+    texts = spark.range(40_000).selectExpr("concat('All ', if(id < 20001, 'more', 'less'), if(id % 4 = 0, ' some', ''), ' own', id) AS text")
+    found = bilinear_lm._listed(texts)
+    hashes = words.split(pa.array(["all more less"])).hashes()
+    assert dict(zip(found.hashes.tolist(), found.counts.tolist())) == dict(zip(hashes.tolist(), [40_000, 20_001, 19_999]))
+    assert [found.classes[found.find(hashes[i : i + 1])[0]] for i in range(3)] == [0, 1, 2]
+
+
 def test_every_training_text_is_learned_from_once(spark, monkeypatch, scratch_dir):
     def note(model, near, far, target, noise, seed):
         with tempfile.NamedTemporaryFile("w", dir=scratch_dir, suffix=".n", delete=False) as out:
